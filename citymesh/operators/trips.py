@@ -70,13 +70,14 @@ def _src(df: DataFrame, name: str) -> Column:
     return df[f"`{name}`"]
 
 
-def harmonize(df: DataFrame, mode: str) -> DataFrame:
+def harmonize(df: DataFrame, mode: str, extra: Iterable[str] = ()) -> DataFrame:
     """Map one feed's trips onto the harmonised schema; no row is filtered.
 
     The service ``date`` is the calendar date of the pickup time as
     written (no time-zone shift); only a feed without a pickup column is
     dated by its dropoff.  Location ids become whole numbers and measures
-    doubles, with junk and NaN as null.
+    doubles, with junk and NaN as null.  Source columns named in ``extra``
+    are carried along unchanged.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     src = resolve_sources(df.columns)
@@ -104,6 +105,7 @@ def harmonize(df: DataFrame, mode: str) -> DataFrame:
     for m in MEASURES:
         s = src[m]
         cols.append((to_double(_src(df, s), types[s]) if s else F.lit(None).cast("double")).alias(m))
+    cols += [_src(df, c) for c in extra]
     return df.select(*cols)
 
 

@@ -148,3 +148,51 @@ SELECT a.taxi_zone_id, a.trip_mode, a.month, a.trips,
 FROM m a LEFT JOIN m b ON a.taxi_zone_id = b.taxi_zone_id AND a.trip_mode = b.trip_mode
   AND b.month = strftime(CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
 """
+
+# Feed records of the main station in 2025 with their delivery position.
+MAIN_STATION_RECORDS_CTE = """
+WITH f AS (SELECT row_number() OVER () - 1 AS seq, * FROM weather_records),
+r AS (
+  SELECT seq, STATION AS station,
+    CASE WHEN regexp_matches(DATE, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?$')
+         THEN try_cast(substr(DATE, 1, 10) AS DATE) END AS date,
+    TMAX, TMIN, PRCP, AWND, SNOW
+  FROM f
+),
+s AS (
+  SELECT * FROM r WHERE station = 'ZZW00090001' AND date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+),
+n AS (
+  SELECT seq, date,
+    CASE WHEN regexp_matches(trim(TMAX), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(TMAX) AS DOUBLE) END AS tmax,
+    CASE WHEN regexp_matches(trim(TMIN), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(TMIN) AS DOUBLE) END AS tmin,
+    CASE WHEN regexp_matches(trim(PRCP), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(PRCP) AS DOUBLE) END AS prcp,
+    CASE WHEN regexp_matches(trim(AWND), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(AWND) AS DOUBLE) END AS awnd,
+    CASE WHEN regexp_matches(trim(SNOW), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(SNOW) AS DOUBLE) END AS snow
+  FROM s
+),
+c AS (
+  SELECT seq, date,
+    CASE WHEN coalesce(tmax < tmin, false) THEN NULL ELSE tmax END AS tmax,
+    CASE WHEN coalesce(tmax < tmin, false) THEN NULL ELSE tmin END AS tmin,
+    CASE WHEN prcp >= 0 THEN prcp END AS prcp,
+    CASE WHEN awnd >= 0 THEN awnd END AS awnd,
+    CASE WHEN snow >= 0 THEN snow END AS snow
+  FROM n
+),
+fl AS (
+  SELECT *, (tmax + tmin) / 2 AS temp_avg,
+    CASE WHEN prcp > 0 THEN 1 ELSE 0 END AS rainy_day,
+    CASE WHEN prcp >= 10 THEN 1 ELSE 0 END AS heavy_rain_day,
+    CASE WHEN (tmax + tmin) / 2 BETWEEN 15 AND 27 THEN 1 ELSE 0 END AS pleasant_temp_day
+  FROM c
+)
+"""
+
+# One cleaned weather row per 2025 date of the main station, last revision kept.
+DAILY_WEATHER_SQL = MAIN_STATION_RECORDS_CTE + """
+SELECT date, tmax, tmin, prcp, awnd, snow, temp_avg,
+  CAST(rainy_day AS INTEGER) AS rainy_day, CAST(heavy_rain_day AS INTEGER) AS heavy_rain_day,
+  CAST(pleasant_temp_day AS INTEGER) AS pleasant_temp_day
+FROM fl QUALIFY row_number() OVER (PARTITION BY date ORDER BY seq DESC) = 1
+"""

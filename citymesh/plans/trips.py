@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymesh.constants import MEASURES, MODES, TARGET_YEAR, ZONE_MAX, ZONE_MIN
-from citymesh.functions.numeric import month_text
+from citymesh.functions.numeric import month_text, strip_ws
 from citymesh.operators import trips as T
 from citymesh.sources.tables import read_trip_tables
 
@@ -161,9 +161,8 @@ def trip_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def fhv_base_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean for-hire trips per normalised dispatching base and service month."""
     fhv = read_trip_tables(spark, data_dir, ("fhv",))["fhv"]
-    from citymesh.functions.numeric import strip_ws
-
-    h = T.harmonize(fhv, "fhv").withColumn("base", F.upper(strip_ws(fhv["dispatching_base_num"])))
+    h = T.harmonize(fhv, "fhv", extra=["dispatching_base_num"])
+    h = h.withColumn("base", F.upper(strip_ws(F.col("dispatching_base_num"))))
     c = T.clean_trips(h)
     return c.groupBy("base", month_text(F.col("date")).alias("month")).agg(
         F.count(F.lit(1)).alias("trips"), F.count_distinct("pickup_location_id").alias("pickup_zones")
@@ -173,7 +172,7 @@ def fhv_base_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def hvfhv_driver_pay_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per high-volume operator and month: trips, fare and pay totals and the drivers' share."""
     hv = read_trip_tables(spark, data_dir, ("hvfhv",))["hvfhv"]
-    h = T.harmonize(hv, "hvfhv").withColumn("hvfhs_license_num", hv["hvfhs_license_num"])
+    h = T.harmonize(hv, "hvfhv", extra=["hvfhs_license_num"])
     c = T.clean_trips(h)
     agg = c.groupBy("hvfhs_license_num", month_text(F.col("date")).alias("month")).agg(
         F.count(F.lit(1)).alias("trips"),
