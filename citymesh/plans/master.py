@@ -38,3 +38,45 @@ def zone_date_master(spark: SparkSession, data_dir: str) -> DataFrame:
         zone_row_bound(spark, data_dir),
         DAYS,
     )
+
+
+def master_schema() -> str:
+    """The master table's column types as a DDL string."""
+    from citymesh.operators.features import FEATURE_COLUMNS
+
+    types = {"date": "date", "taxi_zone_id": "bigint", "poi_name_examples": "string"}
+    for c in M.WIDE_FACT_COLUMNS:
+        types[c] = "bigint" if c.startswith("trips_pickup") else "double"
+    for c in FEATURE_COLUMNS:
+        types.setdefault(c, "bigint")
+    for c in W.DAILY_COLUMNS:
+        types[c] = "int" if c.endswith("_day") else "double"
+    return ", ".join(f"`{c}` {types[c]}" for c in M.MASTER_COLUMNS)
+
+
+def round_trip(spark: SparkSession, df: DataFrame, folder: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` as Parquet and as CSV below ``folder`` and read both back with ``schema``.
+
+    ``df`` is computed once, into the Parquet copy; the CSV copy is written
+    from it.  Raises when the copies differ in any row (compared as
+    multisets, distributed).
+    """
+    from citymesh.sources import files
+
+    csv_path, pq_path = f"{folder}/master.csv", f"{folder}/master.parquet"
+    files.write_by_suffix(df, pq_path)
+    from_pq = spark.read.schema(schema).parquet(pq_path)
+    files.write_by_suffix(from_pq, csv_path)
+    from_csv = files.read_by_suffix(spark, csv_path, schema)
+    if from_csv.exceptAll(from_pq).limit(1).count() or from_pq.exceptAll(from_csv).limit(1).count():
+        raise AssertionError("the CSV copy of the table differs from the Parquet copy")
+    return from_csv, from_pq
+
+
+def master_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master written as CSV and Parquet and read back from the CSV, checked lossless."""
+    from citymesh.session import fresh_dir
+
+    m = zone_date_master(spark, data_dir)
+    from_csv, _ = round_trip(spark, m, fresh_dir(spark, "master-round-trip"), master_schema())
+    return from_csv
