@@ -14,12 +14,16 @@ from pyspark.sql import types as T
 
 # A decimal number as text: optional sign, digits with an optional
 # fraction (or a bare fraction) and an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL_TEXT = rf"^{DECIMAL_NUMBER}$"
 
 # White space in the Unicode sense: separators, C0 controls \t..\r,
 # the information separators \x1c..\x1f and NEL.
 WS_CLASS = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
 
+# A decimal number surrounded by optional white space; group 1 is the number.
+PADDED_DECIMAL = rf"^{WS_CLASS}*({DECIMAL_NUMBER}){WS_CLASS}*$"
+
 # An ISO calendar day, optionally with a midnight time part.
 ISO_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?$"
 
@@ -35,9 +39,13 @@ def null_nan(c: Column) -> Column:
 
 
 def text_to_double(c: Column) -> Column:
-    """Text that is a finite decimal number after stripping spaces, else null."""
-    t = strip_ws(c)
-    v = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    """Text that is a finite decimal number after stripping spaces, else null.
+
+    The input is referenced once (one regular expression extracts the
+    number or ""), so nesting this inside other text functions never
+    multiplies the work.
+    """
+    v = F.regexp_extract(c, PADDED_DECIMAL, 1).try_cast("double")
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 

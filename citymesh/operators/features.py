@@ -18,29 +18,38 @@ def name_examples(assigned: DataFrame, k: int = 10, zone: str = "taxi_zone_id")
     limit, which Spark also applies before the shuffle.
     """
     names = assigned.where(F.col("feature_name").isNotNull()).select(zone, "feature_name").distinct()
+    return _examples(names, k, zone)
+
+
+def _examples(names: DataFrame, k: int, zone: str) -> DataFrame:
+    """Count and top-``k`` of distinct (zone, name) rows; both reduce map-side."""
     counts = names.groupBy(zone).agg(F.count(F.lit(1)).alias("distinct_names"))
     w = Window.partitionBy(zone).orderBy("feature_name")
-    top = names.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-    ex = top.groupBy(zone).agg(
+    ranked = names.withColumn("_rn", F.row_number().over(w))
+    top = ranked.where(F.col("_rn") <= k).groupBy(zone).agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("_rn", "feature_name"))), lambda s: s["feature_name"]),
             "; ",
         ).alias("poi_name_examples")
     )
-    return counts.join(ex, zone)
+    return counts.join(top, zone)
 
 
-def zone_features(assigned: DataFrame, zone: str = "taxi_zone_id") -> DataFrame:
+def zone_features(assigned: DataFrame, zone: str = "taxi_zone_id", k: int = 10) -> DataFrame:
     """One row per zone with an assigned POI: total, example names and per-category counts.
 
     ``assigned`` has one row per (POI, feature) with ``feature_name`` and
-    ``poi_category``; all seven category columns are always present.
+    ``poi_category``; all seven category columns are always present.  The
+    assignments are first reduced to counts per (zone, name, category),
+    from which both the counts and the names are taken.
     """
-    counts = assigned.groupBy(zone).agg(
-        F.count(F.lit(1)).alias("poi_count_total"),
-        *[F.count_if(F.col("poi_category") == c).alias(f"poi_count_{c}") for c in CATEGORIES],
+    pairs = assigned.groupBy(zone, "feature_name", "poi_category").agg(F.count(F.lit(1)).alias("_n"))
+    counts = pairs.groupBy(zone).agg(
+        F.sum("_n").cast("bigint").alias("poi_count_total"),
+        *[F.sum(F.when(F.col("poi_category") == c, F.col("_n")).otherwise(0)).cast("bigint").alias(f"poi_count_{c}") for c in CATEGORIES],
     )
-    ex = name_examples(assigned, zone=zone).select(zone, "poi_name_examples")
+    names = pairs.where(F.col("feature_name").isNotNull()).select(zone, "feature_name").distinct()
+    ex = _examples(names, k, zone).select(zone, "poi_name_examples")
     out = counts.join(ex, zone, "left")
     return out.select(
         zone,

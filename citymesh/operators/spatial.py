@@ -30,15 +30,36 @@ from citymesh.session import broadcast_if_bounded
 CELLS_PER_FEATURE = 2.0
 
 
-def default_cell_size(zones_edges: DataFrame) -> float:
-    """A cell size of about half the mean feature extent (one small aggregate)."""
-    ext = zones_edges.groupBy("object_id").agg(
-        (F.max(F.greatest("x1", "x2")) - F.min(F.least("x1", "x2"))).alias("w"),
-        (F.max(F.greatest("y1", "y2")) - F.min(F.least("y1", "y2"))).alias("h"),
+def layer_summary(zone_edges: DataFrame, fkey: str = "object_id") -> list:
+    """Per feature: edge count and bounding box (one small job over the zone layer)."""
+    return (
+        zone_edges.groupBy(fkey)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.least("x1", "x2")).alias("x0"),
+            F.max(F.greatest("x1", "x2")).alias("x1"),
+            F.min(F.least("y1", "y2")).alias("y0"),
+            F.max(F.greatest("y1", "y2")).alias("y1"),
+        )
+        .collect()
     )
-    row = ext.agg(F.avg(F.greatest("w", "h")).alias("m")).first()
-    m = row["m"] if row and row["m"] else 1.0
-    return float(m) / CELLS_PER_FEATURE if m > 0 else 1.0
+
+
+def grid_plan(summary: list, cell_size: float | None) -> tuple[float, int, int]:
+    """(cell size, grid cells of all boxes, an upper bound on banded edge rows)."""
+    import math
+
+    if cell_size is None:
+        ext = [max(r.x1 - r.x0, r.y1 - r.y0) for r in summary]
+        mean = sum(ext) / len(ext) if ext else 1.0
+        cell_size = mean / CELLS_PER_FEATURE if mean > 0 else 1.0
+    s = float(cell_size)
+    cells = banded = 0
+    for r in summary:
+        ny = math.floor(r.y1 / s) - math.floor(r.y0 / s) + 1
+        cells += (math.floor(r.x1 / s) - math.floor(r.x0 / s) + 1) * ny
+        banded += r.n * ny
+    return s, cells, banded
 
 
 def points_in_polygons(
@@ -61,8 +82,8 @@ def points_in_polygons(
     """
     fkey = feature_cols[0]
     e = edges(zones, feature_cols)
-    size = cell_size or default_cell_size(e)
-    s = F.lit(float(size))
+    size, n_cells, n_banded = grid_plan(layer_summary(e, fkey), cell_size)
+    s = F.lit(size)
 
     def cell(v):
         return F.floor(v / s)
@@ -92,9 +113,9 @@ def points_in_polygons(
         F.explode(F.sequence(cell(F.least("y1", "y2")), cell(F.greatest("y1", "y2")))).alias("cy"),
     )
     # Both tables derive from the zone layer alone; their row counts are
-    # checked before they are broadcast.
-    cells = broadcast_if_bounded(cells, cells.count())
-    banded = broadcast_if_bounded(banded, banded.count())
+    # bounded from the layer summary before they are broadcast.
+    cells = broadcast_if_bounded(cells, n_cells)
+    banded = broadcast_if_bounded(banded, n_banded)
 
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(id_col).alias("_pid"), *payload, F.col(x).alias("_x"), F.col(y).alias("_y")
