@@ -102,10 +102,13 @@ def prepared_pois(
     name_col: str | None = "feature_name",
     category_cols: Sequence[str] = CATEGORY_COLUMNS,
     id_col: str = "place_id",
+    keep: Sequence[str] = (),
     **coordinate_options,
 ) -> DataFrame:
-    """Located, named, classified and deduplicated POIs."""
+    """Located, named, classified and deduplicated POIs (with the ``keep`` columns of the kept row)."""
     located = locate(df, **coordinate_options)
     named = with_category(with_names(located, name_col), category_cols)
-    slim = named.select(id_col, "feature_name", "feature_name_norm", "latitude", "longitude", "poi_category")
+    slim = named.select(
+        id_col, "feature_name", "feature_name_norm", "latitude", "longitude", "poi_category", *[F.col(f"`{c}`") for c in keep]
+    )
     return dedup(slim, id_col)

@@ -112,3 +112,19 @@ def zone_polygon_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone pairs sharing polygon edges."""
     return Z.adjacency(zones(spark, data_dir))
+
+
+def poi_borough_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone: assigned POIs, how many carry the zone layer's borough as their catalogue
+    borough (trimmed, case-insensitive), and that share."""
+    from citymesh.functions.numeric import strip_ws
+
+    pts = P.reproject(P.prepared_pois(read_table(spark, data_dir, "poi_places"), keep=("borough",), **POI_OPTIONS))
+    assigned = S.points_in_polygons(pts, zones(spark, data_dir), payload=("borough",))
+    zb = Z.zone_boroughs(read_table(spark, data_dir, "taxi_zones")).withColumnRenamed("borough", "zone_borough")
+    j = assigned.join(F.broadcast(zb), "taxi_zone_id")
+    same = F.lower(strip_ws(F.col("borough"))) == F.lower(strip_ws(F.col("zone_borough")))
+    out = j.groupBy("taxi_zone_id", "zone_borough").agg(
+        F.count(F.lit(1)).alias("pois"), F.count_if(F.coalesce(same, F.lit(False))).alias("same_borough")
+    )
+    return out.withColumn("share", F.col("same_borough") / F.col("pois"))
