@@ -5,9 +5,9 @@ as views under their own names.  The test suite runs them in DuckDB and
 compares the results with the Spark queries.
 """
 
-# Harmonised trips of the four feeds, NaN as null, as a CTE list.
-HARMONIZED_TRIPS_CTE = """
-WITH h AS (
+# Harmonised trips of the four feeds, NaN as null, and the clean trips of 2025, as CTEs.
+TRIP_CTES = """
+h AS (
   SELECT 'yellow' AS trip_mode, file_month, tpep_pickup_datetime AS pickup_datetime,
     tpep_dropoff_datetime AS dropoff_datetime, CAST(PULocationID AS BIGINT) AS pickup_location_id,
     CAST(DOLocationID AS BIGINT) AS dropoff_location_id, CAST(tpep_pickup_datetime AS DATE) AS date,
@@ -64,6 +64,7 @@ clean AS (
     AND NOT coalesce(dropoff_datetime < pickup_datetime, false)
 )
 """
+HARMONIZED_TRIPS_CTE = "WITH " + TRIP_CTES
 
 # Zone-date facts per mode over clean trips of 2025.
 CLEAN_ZONE_DATE_FACTS_SQL = HARMONIZED_TRIPS_CTE + """
@@ -96,9 +97,8 @@ FROM clean GROUP BY ALL
 
 # Each mode's share of a zone's clean pickups over the year.
 MODE_SHARE_SQL = HARMONIZED_TRIPS_CTE + """
-SELECT pickup_location_id AS taxi_zone_id, trip_mode, count(*) AS trips,
-  count(*) / sum(count(*)) OVER (PARTITION BY pickup_location_id) AS share
-FROM clean GROUP BY ALL
+SELECT taxi_zone_id, trip_mode, trips, trips / sum(trips) OVER (PARTITION BY taxi_zone_id) AS share
+FROM (SELECT pickup_location_id AS taxi_zone_id, trip_mode, count(*) AS trips FROM clean GROUP BY ALL)
 """
 
 # Origin-destination flows of clean trips per mode.
@@ -149,9 +149,9 @@ FROM m a LEFT JOIN m b ON a.taxi_zone_id = b.taxi_zone_id AND a.trip_mode = b.tr
   AND b.month = strftime(CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
 """
 
-# Feed records of the main station in 2025 with their delivery position.
-MAIN_STATION_RECORDS_CTE = """
-WITH f AS (SELECT row_number() OVER () - 1 AS seq, * FROM weather_records),
+# Feed records of the main station in 2025 with their delivery position, sanitised and flagged.
+WEATHER_CTES = """
+f AS (SELECT row_number() OVER () - 1 AS seq, * FROM weather_records),
 r AS (
   SELECT seq, STATION AS station,
     CASE WHEN regexp_matches(DATE, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?$')
@@ -186,13 +186,91 @@ fl AS (
     CASE WHEN prcp >= 10 THEN 1 ELSE 0 END AS heavy_rain_day,
     CASE WHEN (tmax + tmin) / 2 BETWEEN 15 AND 27 THEN 1 ELSE 0 END AS pleasant_temp_day
   FROM c
+),
+dw AS (
+  SELECT * FROM fl QUALIFY row_number() OVER (PARTITION BY date ORDER BY seq DESC) = 1
 )
 """
+MAIN_STATION_RECORDS_CTE = "WITH " + WEATHER_CTES
 
 # One cleaned weather row per 2025 date of the main station, last revision kept.
 DAILY_WEATHER_SQL = MAIN_STATION_RECORDS_CTE + """
 SELECT date, tmax, tmin, prcp, awnd, snow, temp_avg,
   CAST(rainy_day AS INTEGER) AS rainy_day, CAST(heavy_rain_day AS INTEGER) AS heavy_rain_day,
   CAST(pleasant_temp_day AS INTEGER) AS pleasant_temp_day
-FROM fl QUALIFY row_number() OVER (PARTITION BY date ORDER BY seq DESC) = 1
+FROM dw
+"""
+
+# Dates of 2025 without a usable record of the main station.
+WEATHER_GAPS_SQL = MAIN_STATION_RECORDS_CTE + """
+SELECT CAST(d AS DATE) AS date FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT date FROM s)
+"""
+
+# One row per 2025 day: clean pickups per mode and the day's weather flags.
+DAILY_CITYWIDE_SQL = "WITH " + TRIP_CTES + "," + WEATHER_CTES + """
+, days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)),
+per AS (SELECT date, count(*) FILTER (WHERE trip_mode = 'yellow') AS y, count(*) FILTER (WHERE trip_mode = 'green') AS g,
+          count(*) FILTER (WHERE trip_mode = 'fhv') AS f, count(*) FILTER (WHERE trip_mode = 'hvfhv') AS hv
+        FROM clean GROUP BY date)
+SELECT days.date, coalesce(y, 0) AS trips_yellow, coalesce(g, 0) AS trips_green, coalesce(f, 0) AS trips_fhv,
+  coalesce(hv, 0) AS trips_hvfhv, coalesce(y, 0) + coalesce(g, 0) + coalesce(f, 0) + coalesce(hv, 0) AS trips_total,
+  dw.tmax, dw.prcp, CAST(dw.rainy_day AS INTEGER) AS rainy_day, CAST(dw.pleasant_temp_day AS INTEGER) AS pleasant_temp_day
+FROM days LEFT JOIN per USING (date) LEFT JOIN dw USING (date)
+"""
+
+# The ten busiest pickup zones of each day.
+TOP_ZONES_SQL = HARMONIZED_TRIPS_CTE + """
+, per AS (SELECT date, pickup_location_id AS taxi_zone_id, count(*) AS trips FROM clean GROUP BY ALL)
+SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY trips DESC, taxi_zone_id) AS INTEGER) AS rank,
+  taxi_zone_id, trips
+FROM per QUALIFY rank <= 10
+"""
+
+# Lower median minutes per zone pair over clean trips with both times and a dropoff zone.
+OD_MEDIAN_SQL = HARMONIZED_TRIPS_CTE + """
+, d AS (
+  SELECT pickup_location_id AS pickup_zone, dropoff_location_id AS dropoff_zone,
+    epoch(dropoff_datetime - pickup_datetime) / 60.0 AS m,
+    row_number() OVER (PARTITION BY pickup_location_id, dropoff_location_id
+                       ORDER BY epoch(dropoff_datetime - pickup_datetime)) AS rn,
+    count(*) OVER (PARTITION BY pickup_location_id, dropoff_location_id) AS n
+  FROM clean WHERE dropoff_location_id IS NOT NULL AND pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+)
+SELECT pickup_zone, dropoff_zone, any_value(n) AS trips, max(CASE WHEN rn = ceil(n / 2) THEN m END) AS median_minutes
+FROM d GROUP BY ALL
+"""
+
+# Every (date, zone) of 2025 with clean pickups per mode, zero-filled.
+CALENDAR_FILL_SQL = HARMONIZED_TRIPS_CTE + """
+, grid AS (SELECT CAST(d AS DATE) AS date, z AS taxi_zone_id
+           FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d), range(1, 264) u(z)),
+per AS (SELECT date, pickup_location_id AS taxi_zone_id,
+          count(*) FILTER (WHERE trip_mode = 'yellow') AS y, count(*) FILTER (WHERE trip_mode = 'green') AS g,
+          count(*) FILTER (WHERE trip_mode = 'fhv') AS f, count(*) FILTER (WHERE trip_mode = 'hvfhv') AS hv
+        FROM clean GROUP BY ALL)
+SELECT grid.date, grid.taxi_zone_id, coalesce(y, 0) AS trips_yellow, coalesce(g, 0) AS trips_green,
+  coalesce(f, 0) AS trips_fhv, coalesce(hv, 0) AS trips_hvfhv,
+  coalesce(y, 0) + coalesce(g, 0) + coalesce(f, 0) + coalesce(hv, 0) AS trips_total
+FROM grid LEFT JOIN per USING (date, taxi_zone_id)
+"""
+
+# Congestion fees per pickup zone and month over clean yellow, green and hvfhv trips.
+CONGESTION_FEES_SQL = HARMONIZED_TRIPS_CTE + """
+SELECT pickup_location_id AS taxi_zone_id, strftime(date, '%Y-%m') AS month, sum(cbd_congestion_fee) AS fee_sum,
+  count(*) FILTER (WHERE cbd_congestion_fee > 0) AS fee_trips
+FROM clean WHERE trip_mode <> 'fhv' GROUP BY ALL
+"""
+
+# Keyword category of every place.
+POI_CATEGORIES_SQL = """
+SELECT place_id, CASE
+  WHEN regexp_matches(t, 'museum|theater|library|culture|historic|landmark') THEN 'culture_attraction'
+  WHEN regexp_matches(t, 'park|garden|recreation|playground|beach') THEN 'park_recreation'
+  WHEN regexp_matches(t, 'station|terminal|airport|ferry|transit|transport') THEN 'transport_hub'
+  WHEN regexp_matches(t, 'school|college|education|university') THEN 'education'
+  WHEN regexp_matches(t, 'hospital|clinic|health') THEN 'health'
+  WHEN regexp_matches(t, 'government|civic|court|police|fire') THEN 'civic_public_service'
+  ELSE 'other' END AS poi_category
+FROM (SELECT place_id, lower(concat_ws(' | ', FACI_DOM, FACILITY_T, THEME)) AS t FROM poi_places)
 """
