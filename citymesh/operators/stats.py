@@ -34,13 +34,14 @@ def correlations(df: DataFrame, features: Sequence[str], target: str) -> DataFra
     long = df.select(F.col(target).alias("_y"), F.expr(f"stack({len(features)}, {pairs}) AS (feature, _x)"))
     out = long.groupBy("feature").agg(
         F.count(F.lit(1)).cast("int").alias("zones"),
-        F.corr("_x", "_y").alias("_r"),
+        F.covar_samp("_x", "_y").alias("_cov"),
         F.stddev_samp("_x").alias("_sx"),
         F.stddev_samp("_y").alias("_sy"),
     )
-    return out.select(
-        "feature", "zones", F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_r")).alias("pearson_r")
-    )
+    # Spark's corr divides by zero under ANSI mode for a constant input; the
+    # sample covariance over the two deviations is the same coefficient.
+    r = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
+    return out.select("feature", "zones", F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), r).alias("pearson_r"))
 
 
 def least_squares(spark: SparkSession, df: DataFrame, target: str, regressors: Sequence[str]) -> DataFrame:
