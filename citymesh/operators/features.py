@@ -67,3 +67,20 @@ def dominant_category(features: DataFrame) -> DataFrame:
     return features.select(
         "taxi_zone_id", pick.alias("top_category"), (top / F.col("poi_count_total")).alias("top_share")
     )
+
+
+def join_audit(offered: DataFrame, assigned: DataFrame) -> DataFrame:
+    """One row: points offered to the spatial join, pairs found, points matched and zones reached.
+
+    Both inputs are stacked and counted in one aggregation.
+    """
+    a = offered.select(
+        F.lit(True).alias("_offered"), F.lit(None).cast("bigint").alias("place_id"), F.lit(None).cast("bigint").alias("taxi_zone_id")
+    )
+    b = assigned.select(F.lit(False).alias("_offered"), "place_id", "taxi_zone_id")
+    return a.unionByName(b).agg(
+        F.count_if("_offered").alias("pois_before"),
+        F.count_if(~F.col("_offered")).alias("pairs_after"),
+        F.count_distinct("place_id").alias("matched_pois"),
+        F.count_distinct("taxi_zone_id").alias("matched_zones"),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citymesh.constants import MEAN_MEASURES, MEASURES, TARGET_YEAR, ZONE_MAX, ZONE_MIN
-from citymesh.functions.numeric import to_double, to_timestamp_ntz, to_whole_number
+from citymesh.functions.numeric import PADDED_DECIMAL
 
 # Source names accepted for each harmonised column, matched case-insensitively.
 CASE_INSENSITIVE_ALIASES = {
@@ -66,8 +66,46 @@ def resolve_sources(columns: Iterable[str]) -> dict[str, str | None]:
     return out
 
 
-def _src(df: DataFrame, name: str) -> Column:
-    return df[f"`{name}`"]
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _double_sql(name: str, dtype: T.DataType) -> str:
+    """Lenient double of a source column as SQL: junk and NaN become null."""
+    c = _q(name)
+    if isinstance(dtype, T.StringType):
+        v = f"try_cast(regexp_extract({c}, {_lit(PADDED_DECIMAL)}, 1) AS DOUBLE)"
+        return f"CASE WHEN abs({v}) < double('inf') THEN {v} END"
+    if isinstance(dtype, (T.NumericType, T.BooleanType)):
+        return f"nanvl(CAST({c} AS DOUBLE), NULL)"
+    return f"nanvl(try_cast({c} AS DOUBLE), NULL)"
+
+
+def _zone_sql(name: str, dtype: T.DataType) -> str:
+    """A whole-number zone id as SQL; a fractional value fails the job."""
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return f"CAST({_q(name)} AS BIGINT)"
+    d = _double_sql(name, dtype)
+    message = _lit(f"fractional id in column {name}: ")
+    return (
+        f"CASE WHEN {d} IS NULL THEN CAST(NULL AS BIGINT) "
+        f"WHEN {d} != floor({d}) THEN CAST(raise_error(concat({message}, CAST({d} AS STRING))) AS BIGINT) "
+        f"ELSE CAST({d} AS BIGINT) END"
+    )
+
+
+def _ts_sql(name: str, dtype: T.DataType) -> str:
+    c = _q(name)
+    if isinstance(dtype, T.TimestampNTZType):
+        return c
+    if isinstance(dtype, T.StringType):
+        return f"try_cast({c} AS TIMESTAMP_NTZ)"
+    return f"CAST({c} AS TIMESTAMP_NTZ)"
 
 
 def harmonize(df: DataFrame, mode: str, extra: Iterable[str] = ()) -> DataFrame:
@@ -77,36 +115,37 @@ def harmonize(df: DataFrame, mode: str, extra: Iterable[str] = ()) -> DataFrame:
     written (no time-zone shift); only a feed without a pickup column is
     dated by its dropoff.  Location ids become whole numbers and measures
     doubles, with junk and NaN as null.  Source columns named in ``extra``
-    are carried along unchanged.
+    are carried along unchanged.  The projection is one ``selectExpr``, so
+    building it costs one call into the JVM however wide the feed is.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     src = resolve_sources(df.columns)
 
     def ts(target):
         s = src[target]
-        return to_timestamp_ntz(_src(df, s), types[s]) if s else F.lit(None).cast("timestamp_ntz")
+        return _ts_sql(s, types[s]) if s else "CAST(NULL AS TIMESTAMP_NTZ)"
 
     def zone(target):
         s = src[target]
-        return to_whole_number(_src(df, s), types[s], s) if s else F.lit(None).cast("bigint")
+        return _zone_sql(s, types[s]) if s else "CAST(NULL AS BIGINT)"
 
     pickup, dropoff = ts("pickup_datetime"), ts("dropoff_datetime")
     date_source = pickup if src["pickup_datetime"] else dropoff
-    file_month = _src(df, "file_month").cast("string") if "file_month" in types else F.lit(None).cast("string")
-    cols = [
-        F.lit(mode).alias("trip_mode"),
-        file_month.alias("file_month"),
-        pickup.alias("pickup_datetime"),
-        dropoff.alias("dropoff_datetime"),
-        zone("pickup_location_id").alias("pickup_location_id"),
-        zone("dropoff_location_id").alias("dropoff_location_id"),
-        F.to_date(date_source).alias("date"),
+    file_month = f"CAST({_q('file_month')} AS STRING)" if "file_month" in types else "CAST(NULL AS STRING)"
+    exprs = [
+        f"{_lit(mode)} AS trip_mode",
+        f"{file_month} AS file_month",
+        f"{pickup} AS pickup_datetime",
+        f"{dropoff} AS dropoff_datetime",
+        f"{zone('pickup_location_id')} AS pickup_location_id",
+        f"{zone('dropoff_location_id')} AS dropoff_location_id",
+        f"to_date({date_source}) AS date",
     ]
     for m in MEASURES:
         s = src[m]
-        cols.append((to_double(_src(df, s), types[s]) if s else F.lit(None).cast("double")).alias(m))
-    cols += [_src(df, c) for c in extra]
-    return df.select(*cols)
+        exprs.append(f"{_double_sql(s, types[s]) if s else 'CAST(NULL AS DOUBLE)'} AS {m}")
+    exprs += [_q(c) for c in extra]
+    return df.selectExpr(*exprs)
 
 
 def harmonize_all(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -122,47 +161,46 @@ def year_bounds(year: int) -> tuple[dt.date, dt.date]:
     return dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
 
 
-def rule_violations(year: int = TARGET_YEAR) -> list[tuple[str, Column]]:
-    """The cleaning rules in order, each as (reason, column true when broken).
-
-    A broken-rule column is never null, so the rules can be combined with
-    plain boolean logic.
-    """
+def _rules_sql(year: int) -> list[tuple[str, str]]:
+    """The cleaning rules in order, each as (reason, SQL true when broken, never null)."""
     start, end = year_bounds(year)
-    d = F.col("date")
-    pu = F.col("pickup_location_id")
-    negative = F.lit(False)
-    for m in MEASURES:
-        negative = negative | F.coalesce(F.col(m) < 0, F.lit(False))
+    negative = " OR ".join(f"coalesce({m} < 0, false)" for m in MEASURES)
     return [
-        ("null_date", d.isNull()),
-        ("wrong_year", d.isNotNull() & ((d < F.lit(start)) | (d >= F.lit(end)))),
-        ("bad_pickup_zone", pu.isNull() | (pu < ZONE_MIN) | (pu > ZONE_MAX)),
+        ("null_date", "date IS NULL"),
+        ("wrong_year", f"date IS NOT NULL AND (date < DATE'{start}' OR date >= DATE'{end}')"),
+        ("bad_pickup_zone", f"pickup_location_id IS NULL OR pickup_location_id < {ZONE_MIN} OR pickup_location_id > {ZONE_MAX}"),
         ("negative_measure", negative),
-        (
-            "dropoff_before_pickup",
-            F.coalesce(F.col("dropoff_datetime") < F.col("pickup_datetime"), F.lit(False)),
-        ),
+        ("dropoff_before_pickup", "coalesce(dropoff_datetime < pickup_datetime, false)"),
     ]
 
 
+def rule_violations(year: int = TARGET_YEAR) -> list[tuple[str, Column]]:
+    """The cleaning rules in order, each as (reason, column true when broken)."""
+    return [(name, F.expr(sql)) for name, sql in _rules_sql(year)]
+
+
 def clean_condition(year: int = TARGET_YEAR) -> Column:
-    """True for a clean trip: no cleaning rule is broken."""
+    """True for a clean trip: no cleaning rule is broken.
+
+    Stated as plain comparisons on the harmonised columns, which Catalyst
+    pushes through the projection into the Parquet scan (the pickup time
+    range and the zone range become pushed filters).
+    """
     start, end = year_bounds(year)
-    cond = (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))
-    cond = cond & F.col("pickup_location_id").between(ZONE_MIN, ZONE_MAX)
-    for m in MEASURES:
-        cond = cond & (F.col(m).isNull() | (F.col(m) >= 0))
-    cond = cond & ~F.coalesce(F.col("dropoff_datetime") < F.col("pickup_datetime"), F.lit(False))
-    return cond
+    parts = [
+        f"date >= DATE'{start}' AND date < DATE'{end}'",
+        f"(pickup_datetime IS NULL OR (pickup_datetime >= TIMESTAMP_NTZ'{start} 00:00:00' AND pickup_datetime < TIMESTAMP_NTZ'{end} 00:00:00'))",
+        f"pickup_location_id BETWEEN {ZONE_MIN} AND {ZONE_MAX}",
+    ]
+    parts += [f"({m} IS NULL OR {m} >= 0)" for m in MEASURES]
+    parts.append("NOT coalesce(dropoff_datetime < pickup_datetime, false)")
+    return F.expr(" AND ".join(parts))
 
 
 def reject_reason(year: int = TARGET_YEAR) -> Column:
     """The first cleaning rule a trip breaks, or null for a clean trip."""
-    out = None
-    for name, broken in rule_violations(year):
-        out = F.when(broken, F.lit(name)) if out is None else out.when(broken, F.lit(name))
-    return out
+    cases = " ".join(f"WHEN {sql} THEN '{name}'" for name, sql in _rules_sql(year))
+    return F.expr(f"CASE {cases} END")
 
 
 def clean_trips(trips: DataFrame, year: int = TARGET_YEAR) -> DataFrame:

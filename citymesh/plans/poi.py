@@ -67,17 +67,7 @@ def poi_zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spatial_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points offered to the spatial join, pairs found, points matched and zones reached."""
-    offered = deduplicated_pois(spark, data_dir).select(
-        F.lit(True).alias("_offered"), F.lit(None).cast("bigint").alias("place_id"), F.lit(None).cast("bigint").alias("taxi_zone_id")
-    )
-    pairs = poi_zone_assignment(spark, data_dir).select(F.lit(False).alias("_offered"), "place_id", "taxi_zone_id")
-    both = offered.unionByName(pairs)
-    return both.agg(
-        F.count_if("_offered").alias("pois_before"),
-        F.count_if(~F.col("_offered")).alias("pairs_after"),
-        F.count_distinct("place_id").alias("matched_pois"),
-        F.count_distinct("taxi_zone_id").alias("matched_zones"),
-    )
+    return FT.join_audit(deduplicated_pois(spark, data_dir), poi_zone_assignment(spark, data_dir))
 
 
 def poi_name_examples(spark: SparkSession, data_dir: str) -> DataFrame:
