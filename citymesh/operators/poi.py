@@ -12,6 +12,7 @@ from citymesh.functions.category import category_text, classify
 from citymesh.functions.geo import point_lon_lat, zone_layer_projection
 from citymesh.functions.numeric import to_double
 from citymesh.functions.text import display_name, normalize_name
+from citymesh.session import spread
 
 
 def _find(columns: Sequence[str], *names: str) -> str | None:
@@ -106,7 +107,7 @@ def prepared_pois(
     **coordinate_options,
 ) -> DataFrame:
     """Located, named, classified and deduplicated POIs (with the ``keep`` columns of the kept row)."""
-    located = locate(df, **coordinate_options)
+    located = locate(spread(df), **coordinate_options)
     named = with_category(with_names(located, name_col), category_cols)
     slim = named.select(
         id_col, "feature_name", "feature_name_norm", "latitude", "longitude", "poi_category", *[F.col(f"`{c}`") for c in keep]

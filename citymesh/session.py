@@ -53,3 +53,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of an iterative plan by a reliable checkpoint in the work root."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits than cores.
+
+    For CPU-heavy row work (text parsing) on an input stored in a few large
+    row groups; an input that already has enough splits is left alone, so
+    large inputs never pay for an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
