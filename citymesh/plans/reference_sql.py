@@ -274,3 +274,123 @@ SELECT place_id, CASE
   ELSE 'other' END AS poi_category
 FROM (SELECT place_id, lower(concat_ws(' | ', FACI_DOM, FACILITY_T, THEME)) AS t FROM poi_places)
 """
+
+# Data-quality profile per feed and monthly file (exact repeats counted on the feed's own columns).
+DEFECTS_BY_FILE_MONTH_SQL = HARMONIZED_TRIPS_CTE + """
+, rep AS (
+  SELECT 'yellow' AS trip_mode, file_month, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM yellow_trips) GROUP BY ALL
+  UNION ALL
+  SELECT 'green' AS trip_mode, file_month, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM green_trips) GROUP BY ALL
+  UNION ALL
+  SELECT 'fhv' AS trip_mode, file_month, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM fhv_trips) GROUP BY ALL
+  UNION ALL
+  SELECT 'hvfhv' AS trip_mode, file_month, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM hvfhv_trips) GROUP BY ALL
+),
+d AS (
+  SELECT trip_mode, file_month, count(*) AS rows,
+    count(*) FILTER (WHERE date < CAST(file_month || '-01' AS DATE)) AS late_rows,
+    count(*) FILTER (WHERE date > last_day(CAST(file_month || '-01' AS DATE))) AS early_rows,
+    count(*) FILTER (WHERE pickup_location_id IS NULL) AS null_pickup_zone,
+    count(*) FILTER (WHERE pickup_location_id IS NOT NULL AND pickup_location_id NOT BETWEEN 1 AND 263) AS unknown_pickup_zone,
+    count(*) FILTER (WHERE coalesce(trip_distance < 0, false) OR coalesce(fare_amount < 0, false)
+      OR coalesce(total_amount < 0, false) OR coalesce(passenger_count < 0, false) OR coalesce(trip_time < 0, false)
+      OR coalesce(base_passenger_fare < 0, false) OR coalesce(tolls < 0, false) OR coalesce(tips < 0, false)
+      OR coalesce(driver_pay < 0, false) OR coalesce(congestion_surcharge < 0, false)
+      OR coalesce(cbd_congestion_fee < 0, false)) AS negative_money,
+    count(*) FILTER (WHERE dropoff_datetime < pickup_datetime) AS reversed_times
+  FROM h GROUP BY ALL
+)
+SELECT d.trip_mode, d.file_month, rows, CAST(rows - coalesce(distinct_rows, 0) AS BIGINT) AS repeated_rows, late_rows,
+  early_rows, null_pickup_zone, unknown_pickup_zone, negative_money, reversed_times
+FROM d LEFT JOIN rep USING (trip_mode, file_month)
+"""
+
+# Clean for-hire trips per normalised dispatching base and service month.
+FHV_BASE_VOLUME_SQL = """
+SELECT upper(trim(dispatching_base_num)) AS base, strftime(CAST(pickup_datetime AS DATE), '%Y-%m') AS month,
+  count(*) AS trips, count(DISTINCT CAST(PUlocationID AS BIGINT)) AS pickup_zones
+FROM fhv_trips
+WHERE pickup_datetime >= TIMESTAMP '2025-01-01' AND pickup_datetime < TIMESTAMP '2026-01-01'
+  AND PUlocationID BETWEEN 1 AND 263 AND NOT coalesce(dropOff_datetime < pickup_datetime, false)
+GROUP BY ALL
+"""
+
+# Per high-volume operator and month: trips, fare and pay totals and the drivers' share.
+HVFHV_PAY_SHARE_SQL = """
+WITH v AS (
+  SELECT hvfhs_license_num, pickup_datetime, dropoff_datetime, PULocationID,
+    CASE WHEN isfinite(trip_miles) OR isinf(trip_miles) THEN trip_miles END AS d,
+    CAST(trip_time AS DOUBLE) AS tt,
+    CASE WHEN isfinite(base_passenger_fare) OR isinf(base_passenger_fare) THEN base_passenger_fare END AS fare,
+    CASE WHEN isfinite(tolls) OR isinf(tolls) THEN tolls END AS tolls,
+    CASE WHEN isfinite(tips) OR isinf(tips) THEN tips END AS tips,
+    CASE WHEN isfinite(driver_pay) OR isinf(driver_pay) THEN driver_pay END AS pay,
+    CASE WHEN isfinite(congestion_surcharge) OR isinf(congestion_surcharge) THEN congestion_surcharge END AS cs,
+    CASE WHEN isfinite(cbd_congestion_fee) OR isinf(cbd_congestion_fee) THEN cbd_congestion_fee END AS cbd
+  FROM hvfhv_trips
+)
+SELECT hvfhs_license_num, strftime(CAST(pickup_datetime AS DATE), '%Y-%m') AS month, count(*) AS trips,
+  sum(fare) AS fare_sum, sum(pay) AS pay_sum,
+  CASE WHEN sum(fare) <> 0 THEN sum(pay) / sum(fare) END AS pay_share
+FROM v
+WHERE pickup_datetime >= TIMESTAMP '2025-01-01' AND pickup_datetime < TIMESTAMP '2026-01-01'
+  AND PULocationID BETWEEN 1 AND 263 AND coalesce(d, 0) >= 0 AND coalesce(tt, 0) >= 0 AND coalesce(fare, 0) >= 0
+  AND coalesce(tolls, 0) >= 0 AND coalesce(tips, 0) >= 0 AND coalesce(pay, 0) >= 0 AND coalesce(cs, 0) >= 0
+  AND coalesce(cbd, 0) >= 0 AND NOT coalesce(dropoff_datetime < pickup_datetime, false)
+GROUP BY ALL
+"""
+
+
+# Average fare per mile per mode and month over clean trips that moved and carry a fare.
+FARE_PER_MILE_SQL = HARMONIZED_TRIPS_CTE + """
+SELECT trip_mode, strftime(date, '%Y-%m') AS month, count(*) AS trips,
+  sum(CASE WHEN trip_mode = 'hvfhv' THEN base_passenger_fare ELSE fare_amount END) / sum(trip_distance) AS fare_per_mile
+FROM clean
+WHERE trip_mode <> 'fhv' AND trip_distance > 0
+  AND (CASE WHEN trip_mode = 'hvfhv' THEN base_passenger_fare ELSE fare_amount END) IS NOT NULL
+GROUP BY ALL
+"""
+
+# The main station's 2025 records with parsed date, readings as text.
+STATION_RECORDS_SQL = MAIN_STATION_RECORDS_CTE + """
+SELECT seq, station, date, TMAX, TMIN, PRCP, AWND, SNOW FROM s
+"""
+
+# Clean pickups per borough of the zone layer, day and mode.
+BOROUGH_DAILY_SQL = HARMONIZED_TRIPS_CTE + """
+, b AS (SELECT CAST(LocationID AS BIGINT) AS taxi_zone_id, min(borough) AS borough FROM taxi_zones GROUP BY ALL)
+SELECT b.borough, date, trip_mode, count(*) AS trips
+FROM clean LEFT JOIN b ON b.taxi_zone_id = clean.pickup_location_id
+GROUP BY ALL
+"""
+
+# Mean clean pickups per weekday for each zone with trips.
+WEEKDAY_PROFILE_SQL = HARMONIZED_TRIPS_CTE + """
+, days AS (SELECT CAST(isodow(d) AS INTEGER) AS weekday, CAST(count(*) AS INTEGER) AS days
+           FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d) GROUP BY ALL),
+z AS (SELECT DISTINCT pickup_location_id AS taxi_zone_id FROM clean),
+per AS (SELECT pickup_location_id AS taxi_zone_id, CAST(isodow(date) AS INTEGER) AS weekday, count(*) AS trips
+        FROM clean GROUP BY ALL)
+SELECT z.taxi_zone_id, days.weekday, coalesce(per.trips, 0) AS trips, days.days,
+  coalesce(per.trips, 0) / days.days AS mean_daily_trips
+FROM z CROSS JOIN days LEFT JOIN per ON per.taxi_zone_id = z.taxi_zone_id AND per.weekday = days.weekday
+"""
+
+# Zone-days far above the zone's usual daily level.
+DEMAND_ANOMALIES_SQL = CALENDAR_FILL_SQL.replace("SELECT grid.date, grid.taxi_zone_id,", ", g AS (SELECT grid.date, grid.taxi_zone_id,", 1) + """
+)
+SELECT date, taxi_zone_id, trips_total, mean, std, (trips_total - mean) / std AS z
+FROM (SELECT *, avg(trips_total) OVER (PARTITION BY taxi_zone_id) AS mean,
+        stddev_pop(trips_total) OVER (PARTITION BY taxi_zone_id) AS std FROM g)
+WHERE std > 0 AND trips_total > mean + 3 * std
+"""
+
+# Places located from their WKT point and inside the city box.
+POI_COORDINATES_SQL = """
+SELECT place_id, lat AS latitude, lon AS longitude FROM (
+  SELECT place_id,
+    try_cast(regexp_extract(the_geom, 'POINT\\s*\\(([-0-9.]+)\\s+([-0-9.]+)\\)', 1) AS DOUBLE) AS lon,
+    try_cast(regexp_extract(the_geom, 'POINT\\s*\\(([-0-9.]+)\\s+([-0-9.]+)\\)', 2) AS DOUBLE) AS lat
+  FROM poi_places)
+WHERE lat BETWEEN 40.4 AND 41.0 AND lon BETWEEN -74.3 AND -73.6
+"""

@@ -69,3 +69,21 @@ def test_rain_effect_matches_zero_filled_means(spark, sf_dir):
     assert out[z].rainy_days == len(rainy) and out[z].dry_days == len(dry)
     assert abs(out[z].mean_rainy - sum(rainy) / len(rainy)) < 1e-9
     assert abs(out[z].mean_dry - sum(dry) / len(dry)) < 1e-9
+
+
+MORE = [
+    (T.trip_defects_by_file_month, R.DEFECTS_BY_FILE_MONTH_SQL),
+    (T.fhv_base_monthly_volume, R.FHV_BASE_VOLUME_SQL),
+    (T.hvfhv_driver_pay_share, R.HVFHV_PAY_SHARE_SQL),
+    (T.fare_per_mile_by_mode_month, R.FARE_PER_MILE_SQL),
+    (W.weather_station_records, R.STATION_RECORDS_SQL),
+    (A.borough_daily_trips, R.BOROUGH_DAILY_SQL),
+    (A.weekday_zone_profile, R.WEEKDAY_PROFILE_SQL),
+    (A.zone_day_demand_anomalies, R.DEMAND_ANOMALIES_SQL),
+    (P.poi_coordinate_resolve, R.POI_COORDINATES_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE, ids=[q.__name__ for q, _ in MORE])
+def test_more_queries_match_reference_sql(spark, sf_dir, query, sql):
+    assert_same(query(spark, sf_dir), sf_dir, sql)
