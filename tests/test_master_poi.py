@@ -85,6 +85,7 @@ def test_poi_feature_laws(spark, sf_dir):
 
 
 def test_dedup_keeps_smallest_id_with_its_own_values(spark):
+    # Made-up catalogue entries: one place written three ways, unnamed twins and unlocatable rows.
     rows = [
         (5, " Café X ", "POINT (-73.9 40.7)", "Museum"),
         (3, "café x", "POINT (-73.90000001 40.7)", "Park"),

@@ -12,6 +12,7 @@ from citymesh.sources.weather_json import read_weather_responses
 
 
 def test_csv_round_trip_keeps_nulls_empty_and_awkward_text(spark):
+    # Made-up text with nulls, empty strings, quotes, line breaks, tabs and accents.
     rows = [(1, None, "plain"), (2, "", " padded "), (3, 'comma, "quote"\nnewline', "\ttab"), (4, "Café Olé", None)]
     df = spark.createDataFrame(rows, "id long, a string, b string")
     back, pq = MP.round_trip(spark, df, fresh_dir(spark, "test-round-trip"), "id long, a string, b string")
@@ -43,6 +44,7 @@ def test_geojson_feature_collection(spark):
 
 def test_weather_responses_keep_file_order(spark):
     out = fresh_dir(spark, "test-weather-json")
+    # Made-up feed records: a day delivered twice, then another day.
     recs = [
         {"STATION": "S", "DATE": "2025-01-02", "PRCP": "1"},
         {"STATION": "S", "DATE": "2025-01-02", "PRCP": "2", "TMAX": "5"},

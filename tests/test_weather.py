@@ -13,6 +13,7 @@ def test_daily_weather_matches_sql(spark, sf_dir):
 
 
 def test_sanitize_and_flags_edge_cases(spark):
+    # Made-up readings covering the sanitising and flag boundaries.
     rows = [
         (0, "S", "2025-03-01", "6.1", "0.6", "0.0", "1", "0"),
         (1, "S", "2025-03-02", "22.8", "7.2", "31.5", "1", "0"),
