@@ -39,16 +39,15 @@ def zone_features(assigned: DataFrame, zone: str = "taxi_zone_id", k: int = 10)
     """One row per zone with an assigned POI: total, example names and per-category counts.
 
     ``assigned`` has one row per (POI, feature) with ``feature_name`` and
-    ``poi_category``; all seven category columns are always present.  The
-    assignments are first reduced to counts per (zone, name, category),
-    from which both the counts and the names are taken.
+    ``poi_category``; all seven category columns are always present.
+    Counts are one aggregation combined map-side; names go through
+    ``name_examples``.
     """
-    pairs = assigned.groupBy(zone, "feature_name", "poi_category").agg(F.count(F.lit(1)).alias("_n"))
-    counts = pairs.groupBy(zone).agg(
-        F.sum("_n").cast("bigint").alias("poi_count_total"),
-        *[F.sum(F.when(F.col("poi_category") == c, F.col("_n")).otherwise(0)).cast("bigint").alias(f"poi_count_{c}") for c in CATEGORIES],
+    counts = assigned.groupBy(zone).agg(
+        F.count(F.lit(1)).alias("poi_count_total"),
+        *[F.count_if(F.col("poi_category") == c).alias(f"poi_count_{c}") for c in CATEGORIES],
     )
-    names = pairs.where(F.col("feature_name").isNotNull()).select(zone, "feature_name").distinct()
+    names = assigned.where(F.col("feature_name").isNotNull()).select(zone, "feature_name").distinct()
     ex = _examples(names, k, zone).select(zone, "poi_name_examples")
     out = counts.join(ex, zone, "left")
     return out.select(

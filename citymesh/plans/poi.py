@@ -9,6 +9,7 @@ from citymesh.operators import features as FT
 from citymesh.operators import poi as P
 from citymesh.operators import spatial as S
 from citymesh.operators import zones as Z
+from citymesh.session import broadcast_if_bounded
 from citymesh.sources.tables import read_table
 
 POI_OPTIONS = dict(point_col="the_geom")
@@ -111,8 +112,9 @@ def poi_borough_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pts = P.reproject(P.prepared_pois(read_table(spark, data_dir, "poi_places"), keep=("borough",), **POI_OPTIONS))
     assigned = S.points_in_polygons(pts, zones(spark, data_dir), payload=("borough",))
-    zb = Z.zone_boroughs(read_table(spark, data_dir, "taxi_zones")).withColumnRenamed("borough", "zone_borough")
-    j = assigned.join(F.broadcast(zb), "taxi_zone_id")
+    layer = read_table(spark, data_dir, "taxi_zones")
+    zb = Z.zone_boroughs(layer).withColumnRenamed("borough", "zone_borough")
+    j = assigned.join(broadcast_if_bounded(zb, layer.count()), "taxi_zone_id")
     same = F.lower(strip_ws(F.col("borough"))) == F.lower(strip_ws(F.col("zone_borough")))
     out = j.groupBy("taxi_zone_id", "zone_borough").agg(
         F.count(F.lit(1)).alias("pois"), F.count_if(F.coalesce(same, F.lit(False))).alias("same_borough")
