@@ -18,7 +18,7 @@ CHECKPOINT_EVERY = 10
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     max_iter: int = 500,
     src: str = "src",
     dst: str = "dst",
