@@ -60,7 +60,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.builder.appName(f"citymesh-{args.job}").getOrCreate()
+    # Batch jobs are monitored through event logs, so the web UI stays off.
+    spark = SparkSession.builder.appName(f"citymesh-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     if args.job == "trip-facts":
         jobs.trip_facts_job(spark, args.raw_dir, args.out_dir, args.modes, args.year, clean=not args.no_clean)
     elif args.job == "poi-features":
