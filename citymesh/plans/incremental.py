@@ -37,7 +37,8 @@ def partial_facts(clean: DataFrame) -> DataFrame:
 
 
 def facts_from_partials(partials: DataFrame) -> DataFrame:
-    """Zone-date facts from partial aggregates of any number of batches."""
+    """Zone-date facts from partial aggregates of any number of batches (marker rows ignored)."""
+    partials = partials.where(F.col("date").isNotNull())
     aggs = [F.sum("n").cast("bigint").alias("trips_pickup")]
     for m in MEAN_MEASURES:
         c = F.sum(f"c_{m}")
@@ -94,8 +95,33 @@ class MonthlyFactsStore:
         old = self._months_of(part)
         p = partial_facts(clean_trips(harmonize(batch, mode), self.year))
         p = p.withColumns({"file_month": F.lit(file_month), "month": month_text(F.col("date"))})
-        _write_partitions(p, self.contributions, ["trip_mode", "file_month", "month"])
-        touched = old | self._months_of(part)
+        if old:
+            # A re-delivery: its months are needed before the write to find the
+            # months it no longer reaches (one small job over the batch).
+            new = {r.month for r in p.select("month").distinct().collect()}
+            _write_partitions(p, self.contributions, ["trip_mode", "file_month", "month"])
+        else:
+            _write_partitions(p, self.contributions, ["trip_mode", "file_month", "month"])
+            new = self._months_of(part)
+        gone = old - new
+        if gone:
+            # Months the earlier delivery reached but this one does not: overwrite
+            # their partitions with an empty marker row (no date), which the
+            # facts ignore, so no stale contribution survives.
+            marker = self.spark.createDataFrame(
+                [(mode, file_month, m) for m in sorted(gone)], "trip_mode string, file_month string, month string"
+            )
+            empty = marker.select(
+                F.lit(None).cast("date").alias("date"),
+                F.lit(None).cast("bigint").alias("taxi_zone_id"),
+                "trip_mode",
+                F.lit(0).cast("bigint").alias("n"),
+                *[c for m in MEAN_MEASURES for c in (F.lit(None).cast("double").alias(f"s_{m}"), F.lit(0).cast("bigint").alias(f"c_{m}"))],
+                "file_month",
+                "month",
+            )
+            _write_partitions(empty, self.contributions, ["trip_mode", "file_month", "month"])
+        touched = old | new
         if touched:
             self._refresh_facts(mode, touched)
         self._mark_done(arrival)
@@ -105,12 +131,19 @@ class MonthlyFactsStore:
         c = self.spark.read.parquet(self.contributions)
         c = c.where((F.col("trip_mode") == mode) & F.col("month").isin(sorted(months)))
         f = facts_from_partials(c).withColumn("month", month_text(F.col("date")))
-        _write_partitions(f, self.facts_path, ["trip_mode", "month"])
+        # One empty marker row (no date) per touched month makes every touched
+        # partition be rewritten, even a month whose facts are now empty.
+        markers = self.spark.createDataFrame([(mode, m) for m in sorted(months)], "trip_mode string, month string").select(
+            *[F.lit(None).cast(f.schema[c].dataType).alias(c) for c in f.columns if c not in ("trip_mode", "month")],
+            "trip_mode",
+            "month",
+        )
+        _write_partitions(f.unionByName(markers), self.facts_path, ["trip_mode", "month"])
 
     def facts(self) -> DataFrame:
         """The current facts table."""
         cols = ["date", "taxi_zone_id", "trip_mode", "trips_pickup", *MEAN_MEASURES]
-        return self.spark.read.parquet(self.facts_path).select(*cols)
+        return self.spark.read.parquet(self.facts_path).where(F.col("date").isNotNull()).select(*cols)
 
 
 class MasterStore:
@@ -128,8 +161,14 @@ class MasterStore:
         """Rewrite the master rows of ``months`` (all months when None) from ``facts``."""
         f = facts if months is None else facts.where(month_text(F.col("date")).isin(sorted(months)))
         wide = M.pivot_modes(M.stack_facts([f]))
-        m = M.join_dimensions(wide, self.features, self.weather, self.zb, self.wb)
-        _write_partitions(m.withColumn("month", month_text(F.col("date"))), self.path, ["month"])
+        m = M.join_dimensions(wide, self.features, self.weather, self.zb, self.wb).withColumn("month", month_text(F.col("date")))
+        if months:
+            # Marker rows (no date) make every refreshed month partition be rewritten.
+            markers = self.spark.createDataFrame([(x,) for x in sorted(months)], "month string").select(
+                *[F.lit(None).cast(m.schema[c].dataType).alias(c) for c in m.columns if c != "month"], "month"
+            )
+            m = m.unionByName(markers)
+        _write_partitions(m, self.path, ["month"])
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*M.MASTER_COLUMNS)
+        return self.spark.read.parquet(self.path).where(F.col("date").isNotNull()).select(*M.MASTER_COLUMNS)

@@ -51,6 +51,18 @@ def test_month_merge_with_redelivery_and_restart(spark):
     assert _sorted(store.facts()) == _sorted(_one_pass(spark, rows))
 
 
+def test_redelivery_reaching_fewer_months_replaces_old_contribution(spark):
+    rows = _rows()
+    store = MonthlyFactsStore(spark, fresh_dir(spark, "test-store-shrink"))
+    store.merge(spark.createDataFrame(rows["2025-02"], SCHEMA), "yellow", "2025-02", "b1")
+    # The corrected delivery drops the late January row of the February file.
+    corrected = [r for r in rows["2025-02"] if r[2].month == 2]
+    store.merge(spark.createDataFrame(corrected, SCHEMA), "yellow", "2025-02", "b2")
+    want = _one_pass(spark, {"2025-02": corrected})
+    assert _sorted(store.facts()) == _sorted(want)
+    assert all(r.date.month == 2 for r in store.facts().collect())
+
+
 def test_facts_stream_equals_batch_after_restart(spark):
     rows = _rows()
     root = fresh_dir(spark, "test-stream")
