@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citymesh.constants import CATEGORIES, MODES, TARGET_YEAR, ZONE_MAX, ZONE_MIN
+from citymesh.functions.clock import minutes_between
 from citymesh.functions.numeric import month_text
 from citymesh.operators import stats as ST
 from citymesh.operators.zones import zone_boroughs
@@ -115,7 +116,7 @@ def weekday_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _minutes() -> F.Column:
     """Wall-clock minutes from pickup to dropoff, independent of the session time zone."""
-    return F.expr("timestampdiff(MICROSECOND, pickup_datetime, dropoff_datetime)") / 60e6
+    return minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
 
 
 def od_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

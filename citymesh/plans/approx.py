@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citymesh.functions.clock import minutes_between
 from citymesh.functions.numeric import month_text
 from citymesh.operators.trips import HARMONIZED_COLUMNS
 from citymesh.plans.trips import clean_trip_rows
@@ -14,7 +15,7 @@ ACCURACY = 10_000
 
 
 def _minutes():
-    return F.expr("timestampdiff(MICROSECOND, pickup_datetime, dropoff_datetime)") / 60e6
+    return minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
 
 
 def approx_median_fare_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citymesh.constants import MEAN_MEASURES, TARGET_YEAR
+from citymesh.functions.clock import as_event_time, as_wall_clock
 from citymesh.functions.numeric import month_text
 from citymesh.operators import master as M
 from citymesh.operators import trips as TR
@@ -76,16 +77,6 @@ def publish_hourly_pickups(harmonized: DataFrame, table: str, checkpoint: str, y
     _run(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
-def _as_event_time(name: str) -> F.Column:
-    """A wall-clock timestamp column as an instant (read as UTC), as watermarks require."""
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', `{name}`)"))
-
-
-def _as_wall_clock(expr: str) -> F.Column:
-    """An instant back to the wall-clock time it was made from."""
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros({expr}), timestamp_ntz'1970-01-01 00:00:00')")
-
-
 def publish_hourly_pickups_watermarked(
     harmonized: DataFrame, table: str, checkpoint: str, delay: str = "2 hours", year: int = TARGET_YEAR
 ) -> None:
@@ -94,7 +85,7 @@ def publish_hourly_pickups_watermarked(
     Trips arriving after the watermark passed their window are discarded;
     state of closed windows is dropped, so state stays bounded.
     """
-    c = TR.clean_trips(harmonized, year).withColumn("_event", _as_event_time("pickup_datetime"))
+    c = TR.clean_trips(harmonized, year).withColumn("_event", as_event_time(F.col("pickup_datetime")))
     agg = (
         c.withWatermark("_event", delay)
         .groupBy(F.col("pickup_location_id").alias("taxi_zone_id"), F.window("_event", "1 hour").alias("w"))
@@ -102,8 +93,8 @@ def publish_hourly_pickups_watermarked(
     )
     out = agg.select(
         "taxi_zone_id",
-        _as_wall_clock("w.start").alias("window_start"),
-        _as_wall_clock("w.end").alias("window_end"),
+        as_wall_clock(F.col("w.start")).alias("window_start"),
+        as_wall_clock(F.col("w.end")).alias("window_end"),
         "trips",
     )
 
