@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citymesh.constants import FACT_METRICS, MEAN_MEASURES, MODES_SORTED
+from citymesh.constants import FACT_METRICS, MODES_SORTED
 from citymesh.operators.features import FEATURE_COLUMNS
 from citymesh.operators.weather import DAILY_COLUMNS
 from citymesh.session import broadcast_if_bounded
@@ -116,4 +116,3 @@ def conform_facts(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-MEANS = MEAN_MEASURES
