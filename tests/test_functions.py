@@ -77,3 +77,36 @@ def test_projection_points(spark):
     want = [(984250.000, 0.000), (989791.457, 212522.519), (900691.597, 85151.107), (1094662.838, 303858.955)]
     for (gx, gy), (wx, wy) in zip(got, want):
         assert math.isclose(gx, wx, abs_tol=1e-3) and math.isclose(gy, wy, abs_tol=1e-3)
+
+
+def test_coordinate_sources_in_order(spark):
+    import pytest
+
+    from citymesh.operators.poi import resolve_coordinates
+
+    named = spark.createDataFrame([(1, "40.7", "-73.9", "POINT (-74.0 40.5)")], "id long, my_lat string, my_lon string, the_geom string")
+    r = resolve_coordinates(named, lat_col="my_lat", lon_col="my_lon", point_col="the_geom").first()
+    assert (r.latitude, r.longitude) == (40.7, -73.9)
+    r = resolve_coordinates(named, lat_col="nope", lon_col="my_lon", point_col="the_geom").first()
+    assert (r.latitude, r.longitude) == (40.5, -74.0)
+    plain = spark.createDataFrame([(1, 40.6, -73.8)], "id long, Lat double, LNG double")
+    r = resolve_coordinates(plain).first()
+    assert (r.latitude, r.longitude) == (40.6, -73.8)
+    loc = spark.createDataFrame([(1, "POINT (-73.7 40.9)")], "id long, Location string")
+    r = resolve_coordinates(loc).first()
+    assert (r.latitude, r.longitude) == (40.9, -73.7)
+    with pytest.raises(ValueError):
+        resolve_coordinates(spark.createDataFrame([(1, "x")], "id long, name string"))
+
+
+def test_two_columns_for_one_target_fail():
+    import pytest
+
+    from citymesh.operators.trips import resolve_sources
+
+    with pytest.raises(ValueError):
+        resolve_sources(["tpep_pickup_datetime", "pickup_datetime", "PULocationID"])
+    src = resolve_sources(["lpep_pickup_datetime", "dropOff_datetime", "PUlocationID", "Trip_Miles", "Fare_Amount"])
+    assert src["pickup_datetime"] == "lpep_pickup_datetime" and src["dropoff_datetime"] == "dropOff_datetime"
+    assert src["pickup_location_id"] == "PUlocationID" and src["trip_distance"] == "Trip_Miles"
+    assert src["fare_amount"] is None
