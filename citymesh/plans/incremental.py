@@ -140,10 +140,13 @@ class MonthlyFactsStore:
         )
         _write_partitions(f.unionByName(markers), self.facts_path, ["trip_mode", "month"])
 
-    def facts(self) -> DataFrame:
-        """The current facts table."""
+    def facts(self, months: set[str] | None = None) -> DataFrame:
+        """The current facts table, or its rows of the given service months (partition-pruned)."""
         cols = ["date", "taxi_zone_id", "trip_mode", "trips_pickup", *MEAN_MEASURES]
-        return self.spark.read.parquet(self.facts_path).where(F.col("date").isNotNull()).select(*cols)
+        f = self.spark.read.parquet(self.facts_path)
+        if months is not None:
+            f = f.where(F.col("month").isin(sorted(months)))
+        return f.where(F.col("date").isNotNull()).select(*cols)
 
 
 class MasterStore:
