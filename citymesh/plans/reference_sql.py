@@ -394,3 +394,15 @@ SELECT place_id, lat AS latitude, lon AS longitude FROM (
   FROM poi_places)
 WHERE lat BETWEEN 40.4 AND 41.0 AND lon BETWEEN -74.3 AND -73.6
 """
+
+# The main station's 2025 readings as numbers, impossible values nulled.
+WEATHER_SANITIZED_SQL = MAIN_STATION_RECORDS_CTE + """
+SELECT seq, date, tmax, tmin, prcp, awnd, snow FROM c
+"""
+
+# Average temperature and weather flags per sanitised record.
+WEATHER_FLAGS_SQL = MAIN_STATION_RECORDS_CTE + """
+SELECT seq, date, temp_avg, CAST(rainy_day AS INTEGER) AS rainy_day, CAST(heavy_rain_day AS INTEGER) AS heavy_rain_day,
+  CAST(pleasant_temp_day AS INTEGER) AS pleasant_temp_day
+FROM fl
+"""

@@ -77,6 +77,8 @@ MORE = [
     (T.hvfhv_driver_pay_share, R.HVFHV_PAY_SHARE_SQL),
     (T.fare_per_mile_by_mode_month, R.FARE_PER_MILE_SQL),
     (W.weather_station_records, R.STATION_RECORDS_SQL),
+    (W.weather_sanitize, R.WEATHER_SANITIZED_SQL),
+    (W.weather_flags, R.WEATHER_FLAGS_SQL),
     (A.borough_daily_trips, R.BOROUGH_DAILY_SQL),
     (A.weekday_zone_profile, R.WEEKDAY_PROFILE_SQL),
     (A.zone_day_demand_anomalies, R.DEMAND_ANOMALIES_SQL),
