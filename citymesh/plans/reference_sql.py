@@ -406,3 +406,15 @@ SELECT seq, date, temp_avg, CAST(rainy_day AS INTEGER) AS rainy_day, CAST(heavy_
   CAST(pleasant_temp_day AS INTEGER) AS pleasant_temp_day
 FROM fl
 """
+
+# One cleaned row per station and 2025 date, the last revision kept.
+ALL_STATIONS_DAILY_SQL = "WITH " + WEATHER_CTES.replace(
+    "WHERE station = 'ZZW00090001' AND date BETWEEN", "WHERE date BETWEEN"
+).replace("SELECT seq, date,\n    CASE WHEN regexp_matches(trim(TMAX)", "SELECT seq, station, date,\n    CASE WHEN regexp_matches(trim(TMAX)").replace(
+    "SELECT seq, date,\n    CASE WHEN coalesce(tmax < tmin, false)", "SELECT seq, station, date,\n    CASE WHEN coalesce(tmax < tmin, false)"
+).replace("PARTITION BY date ORDER BY seq DESC", "PARTITION BY station, date ORDER BY seq DESC") + """
+SELECT station, date, tmax, tmin, prcp, awnd, snow, temp_avg,
+  CAST(rainy_day AS INTEGER) AS rainy_day, CAST(heavy_rain_day AS INTEGER) AS heavy_rain_day,
+  CAST(pleasant_temp_day AS INTEGER) AS pleasant_temp_day
+FROM dw
+"""

@@ -79,6 +79,7 @@ MORE = [
     (W.weather_station_records, R.STATION_RECORDS_SQL),
     (W.weather_sanitize, R.WEATHER_SANITIZED_SQL),
     (W.weather_flags, R.WEATHER_FLAGS_SQL),
+    (W.weather_all_stations_daily, R.ALL_STATIONS_DAILY_SQL),
     (A.borough_daily_trips, R.BOROUGH_DAILY_SQL),
     (A.weekday_zone_profile, R.WEEKDAY_PROFILE_SQL),
     (A.zone_day_demand_anomalies, R.DEMAND_ANOMALIES_SQL),
