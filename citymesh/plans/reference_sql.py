@@ -418,3 +418,34 @@ SELECT station, date, tmax, tmin, prcp, awnd, snow, temp_avg,
   CAST(pleasant_temp_day AS INTEGER) AS pleasant_temp_day
 FROM dw
 """
+
+# Every unclean trip with the first cleaning rule it breaks.
+REJECTED_TRIPS_SQL = HARMONIZED_TRIPS_CTE + """
+SELECT trip_mode, file_month, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id, reject_reason
+FROM (
+  SELECT *, CASE
+    WHEN date IS NULL THEN 'null_date'
+    WHEN date < DATE '2025-01-01' OR date >= DATE '2026-01-01' THEN 'wrong_year'
+    WHEN pickup_location_id IS NULL OR pickup_location_id NOT BETWEEN 1 AND 263 THEN 'bad_pickup_zone'
+    WHEN coalesce(trip_distance < 0, false) OR coalesce(fare_amount < 0, false) OR coalesce(total_amount < 0, false)
+      OR coalesce(passenger_count < 0, false) OR coalesce(trip_time < 0, false)
+      OR coalesce(base_passenger_fare < 0, false) OR coalesce(tolls < 0, false) OR coalesce(tips < 0, false)
+      OR coalesce(driver_pay < 0, false) OR coalesce(congestion_surcharge < 0, false)
+      OR coalesce(cbd_congestion_fee < 0, false) THEN 'negative_measure'
+    WHEN dropoff_datetime < pickup_datetime THEN 'dropoff_before_pickup'
+  END AS reject_reason
+  FROM h
+) WHERE reject_reason IS NOT NULL
+"""
+
+# Per feed: rows, distinct rows and removed exact copies.
+EXACT_COPIES_SQL = """
+WITH c AS (
+  SELECT 'yellow' AS trip_mode, (SELECT count(*) FROM yellow_trips) AS rows,
+    (SELECT count(*) FROM (SELECT DISTINCT * FROM yellow_trips)) AS distinct_rows
+  UNION ALL SELECT 'green', (SELECT count(*) FROM green_trips), (SELECT count(*) FROM (SELECT DISTINCT * FROM green_trips))
+  UNION ALL SELECT 'fhv', (SELECT count(*) FROM fhv_trips), (SELECT count(*) FROM (SELECT DISTINCT * FROM fhv_trips))
+  UNION ALL SELECT 'hvfhv', (SELECT count(*) FROM hvfhv_trips), (SELECT count(*) FROM (SELECT DISTINCT * FROM hvfhv_trips))
+)
+SELECT trip_mode, rows, distinct_rows, rows - distinct_rows AS removed FROM c
+"""

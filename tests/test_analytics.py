@@ -80,6 +80,8 @@ MORE = [
     (W.weather_sanitize, R.WEATHER_SANITIZED_SQL),
     (W.weather_flags, R.WEATHER_FLAGS_SQL),
     (W.weather_all_stations_daily, R.ALL_STATIONS_DAILY_SQL),
+    (T.trip_reject_quarantine, R.REJECTED_TRIPS_SQL),
+    (T.trip_exact_dedup, R.EXACT_COPIES_SQL),
     (A.borough_daily_trips, R.BOROUGH_DAILY_SQL),
     (A.weekday_zone_profile, R.WEEKDAY_PROFILE_SQL),
     (A.zone_day_demand_anomalies, R.DEMAND_ANOMALIES_SQL),
