@@ -449,3 +449,13 @@ WITH c AS (
 )
 SELECT trip_mode, rows, distinct_rows, rows - distinct_rows AS removed FROM c
 """
+
+# Every trip row of the four feeds on the harmonised schema.
+HARMONIZED_ROWS_SQL = HARMONIZED_TRIPS_CTE + """
+SELECT * FROM h
+"""
+
+# The clean trips of 2025, dropoff zones outside 1..263 nulled.
+CLEAN_ROWS_SQL = HARMONIZED_TRIPS_CTE + """
+SELECT * FROM clean
+"""

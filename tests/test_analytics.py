@@ -82,6 +82,8 @@ MORE = [
     (W.weather_all_stations_daily, R.ALL_STATIONS_DAILY_SQL),
     (T.trip_reject_quarantine, R.REJECTED_TRIPS_SQL),
     (T.trip_exact_dedup, R.EXACT_COPIES_SQL),
+    (T.trip_schema_harmonize, R.HARMONIZED_ROWS_SQL),
+    (T.trip_clean_rows, R.CLEAN_ROWS_SQL),
     (A.borough_daily_trips, R.BOROUGH_DAILY_SQL),
     (A.weekday_zone_profile, R.WEEKDAY_PROFILE_SQL),
     (A.zone_day_demand_anomalies, R.DEMAND_ANOMALIES_SQL),
