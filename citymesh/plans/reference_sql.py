@@ -459,3 +459,20 @@ SELECT * FROM h
 CLEAN_ROWS_SQL = HARMONIZED_TRIPS_CTE + """
 SELECT * FROM clean
 """
+
+# One row per zone feature: id, geometry type, shape counts and bounding box.
+ZONE_SHAPES_SQL = """
+WITH z AS (
+  SELECT object_id, CAST(LocationID AS BIGINT) AS taxi_zone_id, json_extract_string(geometry, '$.type') AS geometry_type,
+    CAST(CASE WHEN json_extract_string(geometry, '$.type') = 'Polygon'
+              THEN json('[' || CAST(json_extract(geometry, '$.coordinates') AS VARCHAR) || ']')
+              ELSE json_extract(geometry, '$.coordinates') END AS DOUBLE[][][][]) AS polys
+  FROM taxi_zones
+), p AS (SELECT *, flatten(flatten(polys)) AS pts FROM z)
+SELECT object_id, taxi_zone_id, geometry_type, CAST(len(polys) AS INTEGER) AS polygon_count,
+  CAST(list_sum(list_transform(polys, lambda q: len(q))) AS INTEGER) AS ring_count,
+  CAST(len(pts) AS INTEGER) AS vertex_count,
+  list_min(list_transform(pts, lambda q: q[1])) AS xmin, list_max(list_transform(pts, lambda q: q[1])) AS xmax,
+  list_min(list_transform(pts, lambda q: q[2])) AS ymin, list_max(list_transform(pts, lambda q: q[2])) AS ymax
+FROM p
+"""

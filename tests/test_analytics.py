@@ -84,6 +84,7 @@ MORE = [
     (T.trip_exact_dedup, R.EXACT_COPIES_SQL),
     (T.trip_schema_harmonize, R.HARMONIZED_ROWS_SQL),
     (T.trip_clean_rows, R.CLEAN_ROWS_SQL),
+    (P.zone_polygon_load, R.ZONE_SHAPES_SQL),
     (A.borough_daily_trips, R.BOROUGH_DAILY_SQL),
     (A.weekday_zone_profile, R.WEEKDAY_PROFILE_SQL),
     (A.zone_day_demand_anomalies, R.DEMAND_ANOMALIES_SQL),
