@@ -1,13 +1,12 @@
 """Iterative graph algorithms on DataFrames: PageRank and connected components.
 
-Each iteration is a join and an aggregation.  The lineage is cut by a
-reliable checkpoint every few iterations, so a lost executor never forces
-a replay of the whole iteration history.
+Both loops end only when they have converged.  The lineage is cut by reliable
+checkpoints, so a lost executor never forces a replay of the whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citymesh.session import checkpoint
@@ -19,83 +18,77 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 500,
     src: str = "src",
     dst: str = "dst",
     weight: str = "w",
 ) -> DataFrame:
     """Weighted PageRank over directed edges; returns (node, rank) with ranks summing to 1.
 
-    Nodes are all edge endpoints.  Mass of nodes without out-edges is
-    spread evenly over all nodes.  Iterates until the largest change of a
-    rank falls below ``tol`` (checked at each checkpoint).
-
-    Every node also gets a self "edge" of probability 0, so one join of
-    the ranks with the edge table yields each node's incoming mass, its
-    dangling mass and its presence; an iteration reads the previous ranks
-    exactly once and the plan grows linearly between checkpoints.
+    Nodes are all edge endpoints.  Mass of nodes without out-edges is spread
+    evenly over all nodes.  As that is also how restarts are spread, the ranks
+    are those of the walk that simply loses this mass, scaled to sum to 1; so
+    no iteration needs a global sum.  The loop ends when no rank changes by
+    ``tol`` or more between two checkpoints.
     """
     e = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.sum(weight).cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out"))
-    e = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    has_out = e.select(F.col("src").alias("node")).distinct().withColumn("has_out", F.lit(True))
-    nodes = checkpoint(nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    steps = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    nodes = steps.select(F.col("src").alias("node")).union(steps.select(F.col("dst").alias("node"))).distinct()
+    # A self step of probability 0 keeps every node in each iteration's aggregation.
+    steps = checkpoint(steps.union(nodes.select("node", "node", F.lit(0.0))))
+    nodes = steps.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
-    self_edges = nodes.select(
-        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("is_self"), "has_out"
-    )
-    plus = e.select("src", "dst", "p", F.lit(False).alias("is_self"), F.lit(None).cast("boolean").alias("has_out"))
-    plus = checkpoint(plus.unionByName(self_edges))
-    plus = F.broadcast(plus) if plus.count() <= 5_000_000 else plus
-    everything = Window.partitionBy()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    restart = (1 - damping) / n
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    it = 0
-    while it < max_iter:
-        prev = ranks
+    change = None
+    while change is None or change >= tol * (1 - damping):
+        before = ranks
         for _ in range(CHECKPOINT_EVERY):
-            j = ranks.join(plus, ranks["node"] == plus["src"])
-            dangling_part = F.when(F.col("is_self") & ~F.col("has_out"), F.col("rank")).otherwise(0.0)
-            g = j.groupBy(F.col("dst").alias("node")).agg(
-                F.sum(F.col("rank") * F.col("p")).alias("_c"), F.sum(dangling_part).alias("_d")
-            )
-            # One row per node: the global dangling mass is a window over all of them.
-            ranks = g.select(
-                "node",
-                (
-                    F.lit((1 - damping) / n)
-                    + F.lit(damping) * (F.col("_c") + F.sum("_d").over(everything) / F.lit(n))
-                ).alias("rank"),
+            ranks = (
+                ranks.join(steps, ranks["node"] == steps["src"])
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.lit(restart) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank"))
             )
-            it += 1
         ranks = checkpoint(ranks)
-        delta = ranks.join(prev.select("node", F.col("rank").alias("_prev")), "node").agg(
-            F.max(F.abs(F.col("rank") - F.col("_prev")))
-        ).first()[0]
-        if delta is not None and delta < tol:
-            break
-    return ranks.select("node", "rank")
+        change = (
+            ranks.join(before.select("node", F.col("rank").alias("_before")), "node")
+            .agg(F.max(F.abs(F.col("rank") - F.col("_before"))))
+            .first()[0]
+        )
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id reachable through undirected edges.
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours, until no label changes.
+    ``nodes`` has a column ``node``, ``edges`` has ``a`` and ``b``; returns
+    (node, label).  Alternates two contractions until the edges stay as they
+    are: every node hands the smallest node it knows to its larger neighbours,
+    then to its smaller ones.  The number of rounds grows with the logarithm of
+    the graph's size, also for long paths, and no neighbourhood is gathered in
+    one row.
     """
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-    both = checkpoint(both.distinct())
-    labels = checkpoint(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for i in range(max_iter):
-        nb = both.join(labels.select(F.col("node").alias("u"), "label"), "u").groupBy(F.col("v").alias("node")).agg(
-            F.min("label").alias("_nl")
-        )
-        new = labels.join(nb, "node", "left").select("node", F.least("label", F.coalesce("_nl", "label")).alias("label"))
-        new = checkpoint(new)
-        changed = new.join(labels.select("node", F.col("label").alias("_old")), "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    links, mark = _settled(links)
+    while True:
+        before = mark
+        both = links.union(links.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        links = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        links = checkpoint(links)
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        lower = links.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links, mark = _settled(lower.union(least).distinct())
+        if mark == before:
             break
-    return labels
+    found = links.select(F.col("u").alias("node"), F.col("v").alias("label"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def _settled(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The checkpointed edges and a fingerprint of the whole edge set."""
+    links = checkpoint(links)
+    return links, tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())

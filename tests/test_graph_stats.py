@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from citymesh.operators import graph as G
 from citymesh.operators import stats as ST
@@ -35,6 +34,15 @@ def test_components_label_by_smallest_id(spark):
     assert got == {1: 1, 2: 2, 5: 2, 7: 2, 3: 3, 4: 3, 6: 6}
 
 
+def test_components_of_a_long_path(spark):
+    n = 3000
+    order = np.random.default_rng(5).permutation(n).tolist()
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    nodes = spark.range(n + 1).withColumnRenamed("id", "node")
+    got = G.connected_components(nodes, edges).groupBy("label").count().collect()
+    assert {(r["label"], r["count"]) for r in got} == {(0, n), (n, 1)}
+
+
 def test_nearest_rank_quantiles_against_sorting(spark):
     rng = np.random.default_rng(3)
     vals = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 500), rng.integers(0, 60, 500))]
@@ -63,4 +71,3 @@ def test_correlation_null_on_zero_variance(spark):
     df = spark.createDataFrame([(1.0, 1.0, 2.0), (2.0, 1.0, 4.0), (3.0, 1.0, 7.0)], "y double, flat double, x double")
     got = {r.feature: r.pearson_r for r in ST.correlations(df, ["flat", "x"], "y").collect()}
     assert got["flat"] is None and got["x"] > 0.98
-    assert F is not None
