@@ -68,7 +68,7 @@ def group_near_duplicates(
     open_texts = checkpoint(_with_shared_shingles(texts, _keys(docs, words), percent).where("first_id is not null"))
     sets = checkpoint(_full_sets(docs, open_texts, words))
     prefixes = checkpoint(_prefixes(sets, percent))
-    linked = _links(sets, prefixes, percent)
+    linked = checkpoint(_links(sets, prefixes, percent))
     groups = connected_components(linked.select("node").distinct(), linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
     found = groups.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node")
     texts = texts.join(found, texts["first_id"] == found["node"], "left").select(
