@@ -16,7 +16,15 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from citymesh.constants import CATEGORY_COLUMNS, MAIN_STATION, MODES, TARGET_YEAR
+from citymesh.constants import (
+    CATEGORY_COLUMNS,
+    HEAVY_RAIN_MM,
+    MAIN_STATION,
+    MODES,
+    PLEASANT_MAX_C,
+    PLEASANT_MIN_C,
+    TARGET_YEAR,
+)
 from citymesh.plans import jobs
 
 
@@ -48,6 +56,9 @@ def _parser() -> argparse.ArgumentParser:
     w.add_argument("--station", default=MAIN_STATION)
     w.add_argument("--start-date", type=dt.date.fromisoformat, default=dt.date(TARGET_YEAR, 1, 1))
     w.add_argument("--end-date", type=dt.date.fromisoformat, default=dt.date(TARGET_YEAR, 12, 31))
+    w.add_argument("--heavy-rain", type=float, default=HEAVY_RAIN_MM)
+    w.add_argument("--pleasant-min", type=float, default=PLEASANT_MIN_C)
+    w.add_argument("--pleasant-max", type=float, default=PLEASANT_MAX_C)
 
     m = sub.add_parser("master", help="facts + features + weather -> master table")
     m.add_argument("--tlc-files", nargs="+", required=True)
@@ -70,7 +81,10 @@ def main(argv=None) -> None:
             args.point_col, args.lat_col, args.lon_col, args.category_cols, projected=not args.zones_in_degrees,
         )
     elif args.job == "weather":
-        jobs.weather_job(spark, args.records, args.output_file, args.station, args.start_date, args.end_date)
+        jobs.weather_job(
+            spark, args.records, args.output_file, args.station, args.start_date, args.end_date,
+            heavy_rain=args.heavy_rain, pleasant_min=args.pleasant_min, pleasant_max=args.pleasant_max,
+        )
     else:
         jobs.master_job(spark, args.tlc_files, args.poi_file, args.weather_file, args.output_file)
 

@@ -19,31 +19,33 @@ from citymesh.operators.features import FEATURE_COLUMNS
 from citymesh.operators.weather import DAILY_COLUMNS
 from citymesh.session import broadcast_if_bounded
 
+# Ten example names of up to 250 characters, and the counts.
+FEATURE_ROW_BYTES = 10_000
+
 WIDE_FACT_COLUMNS = tuple(f"{m}_{mode}" for m in FACT_METRICS for mode in MODES_SORTED)
 MASTER_COLUMNS = ("date", "taxi_zone_id") + WIDE_FACT_COLUMNS + FEATURE_COLUMNS + DAILY_COLUMNS
 
-_ROW_BITS = 40
-
 
 def _metric_type(metric: str) -> str:
     return "bigint" if metric == "trips_pickup" else "double"
 
 
 def stack_facts(facts: Sequence[DataFrame]) -> DataFrame:
-    """Stack facts tables in list order with an ``_order`` column: list position, then row position.
+    """Stack facts tables in list order with an ``_order`` column: position in the list, file, row.
 
-    A table may bring its own ``_row`` (its row position, e.g. from a file);
+    A table may bring its own ``_file`` and ``_row``, where its rows stood;
     otherwise rows of one table share their table's position.
     """
     out = None
     for i, f in enumerate(facts):
+        file = F.col("_file") if "_file" in f.columns else F.lit("")
         row = F.col("_row") if "_row" in f.columns else F.lit(0)
         cols = [F.col("date"), F.col("taxi_zone_id"), F.col("trip_mode")]
         cols += [
             (F.col(m).cast(_metric_type(m)) if m in f.columns else F.lit(None).cast(_metric_type(m))).alias(m)
             for m in FACT_METRICS
         ]
-        cols.append((F.lit(i).cast("bigint") * F.lit(1 << _ROW_BITS) + row.cast("bigint")).alias("_order"))
+        cols.append(F.struct(F.lit(i).alias("table"), file.alias("file"), row.cast("bigint").alias("row")).alias("_order"))
         s = f.select(*cols)
         out = s if out is None else out.unionByName(s)
     return out
@@ -93,7 +95,7 @@ def join_dimensions(
 
     ``features`` must have one row per zone and ``weather`` one per date.
     """
-    feats = broadcast_if_bounded(features.select("taxi_zone_id", *FEATURE_COLUMNS), max_zone_rows)
+    feats = broadcast_if_bounded(features.select("taxi_zone_id", *FEATURE_COLUMNS), max_zone_rows, FEATURE_ROW_BYTES)
     days = broadcast_if_bounded(weather.select("date", *DAILY_COLUMNS), max_weather_rows)
     out = wide.join(feats, "taxi_zone_id", "left").join(days, "date", "left")
     return out.select(*MASTER_COLUMNS)

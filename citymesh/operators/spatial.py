@@ -6,16 +6,17 @@ nested loop.  The join is therefore expressed with equi-joins on grid keys:
 1. each feature's bounding box is exploded into the grid cells it covers;
    each point has exactly one cell, so a (point, feature) candidate is
    produced once;
-2. each ring edge is keyed by the grid rows (bands) its y-range spans and
-   joined to candidates on (feature, band): a horizontal ray from the point
-   can only cross edges of its own band;
-3. even-odd ray casting counts crossings per ring, and a point on an edge
-   (cross product zero within the edge's box) matches no ring it lies on.
+2. the ring edges whose y-range spans a grid row (band) are kept as one array
+   per feature and band and joined to the candidates: a horizontal ray from
+   the point can only cross edges of its own band;
+3. even-odd ray casting counts crossings per ring inside the row, and a point
+   on an edge (cross product zero within the edge's box) matches no ring it
+   lies on.
 
 The cross-product test has no division, so ANSI mode never rejects it.
 Zone-side tables (cells, edges) are bounded by the zone layer, not by the
-points, and are broadcast only below a checked row count; the point side
-is only ever hash-partitioned by point id.
+points, and are broadcast only below a checked size; then the points are
+never shuffled.
 """
 
 from __future__ import annotations
@@ -102,15 +103,11 @@ def points_in_polygons(
         "by1",
         F.explode(F.sequence(cell(F.col("bx0")), cell(F.col("bx1")))).alias("cx"),
     ).select("*", F.explode(F.sequence(cell(F.col("by0")), cell(F.col("by1")))).alias("cy"))
-    banded = e.select(
-        fkey,
-        "poly",
-        "ring",
-        "x1",
-        "y1",
-        "x2",
-        "y2",
-        F.explode(F.sequence(cell(F.least("y1", "y2")), cell(F.greatest("y1", "y2")))).alias("cy"),
+    banded = (
+        e.select(fkey, "poly", "ring", F.struct("x1", "y1", "x2", "y2").alias("edge"),
+                 F.explode(F.sequence(cell(F.least("y1", "y2")), cell(F.greatest("y1", "y2")))).alias("cy"))
+        .groupBy(fkey, "cy", "poly", "ring").agg(F.collect_list("edge").alias("edges"))
+        .groupBy(fkey, "cy").agg(F.collect_list(F.struct("poly", "ring", "edges")).alias("rings"))
     )
     # Both tables derive from the zone layer alone; their row counts are
     # bounded from the layer summary before they are broadcast.
@@ -125,31 +122,22 @@ def points_in_polygons(
         F.col("_x").between(F.col("bx0"), F.col("bx1")) & F.col("_y").between(F.col("by0"), F.col("by1"))
     )
     cand = cand.select("_pid", *payload, "_x", "_y", "cy", *feature_cols)
-    hits = cand.join(banded, [fkey, "cy"])
-    px, py = F.col("_x"), F.col("_y")
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
-    straddles = (y1 > py) != (y2 > py)
-    crossed = straddles & ((cross > 0) == (y2 > y1))
-    on_edge = (
-        (cross == 0)
-        & px.between(F.least(x1, x2), F.greatest(x1, x2))
-        & py.between(F.least(y1, y2), F.greatest(y1, y2))
-    )
-    hits = hits.select(
-        "_pid", *payload, *feature_cols, "poly", "ring", crossed.alias("crossed"), on_edge.alias("on_edge")
-    )
-    hits = hits.where(F.col("crossed") | F.col("on_edge"))
-    # Points are unique ids: partition once by point and aggregate three times
-    # without further exchanges (each grouping contains the point id).
-    hits = hits.repartition("_pid")
-    rings = hits.groupBy("_pid", *payload, *feature_cols, "poly", "ring").agg(
-        (F.sum(F.col("crossed").cast("int")) % 2 == 1).alias("odd"),
-        F.max(F.col("on_edge").cast("int")).alias("on"),
-    )
-    polys = rings.groupBy("_pid", *payload, *feature_cols, "poly").agg(
-        F.max(F.when((F.col("ring") == 0) & F.col("odd") & (F.col("on") == 0), 1).otherwise(0)).alias("inside"),
-        F.max(F.when((F.col("ring") > 0) & (F.col("odd") | (F.col("on") == 1)), 1).otherwise(0)).alias("in_hole"),
-    )
-    within = polys.where((F.col("inside") == 1) & (F.col("in_hole") == 0))
-    return within.select(F.col("_pid").alias(id_col), *payload, *feature_cols).distinct()
+    # One row per candidate: its band's edges come as an array and are counted in place.
+    return cand.join(banded, [fkey, "cy"]).where(F.expr(_INSIDE)).select(F.col("_pid").alias(id_col), *payload, *feature_cols)
+
+
+_CROSS = "((e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1))"
+_CROSSED = f"(e.y1 > _y) <> (e.y2 > _y) and ({_CROSS} > 0) = (e.y2 > e.y1)"
+_ON_EDGE = (
+    f"{_CROSS} = 0 and _x between least(e.x1, e.x2) and greatest(e.x1, e.x2) "
+    "and _y between least(e.y1, e.y2) and greatest(e.y1, e.y2)"
+)
+_HELD = (
+    "transform(rings, r -> struct(r.poly as poly, r.ring as ring, "
+    f"aggregate(r.edges, 0, (n, e) -> n + if({_CROSSED}, 1, 0)) % 2 = 1 as odd, exists(r.edges, e -> {_ON_EDGE}) as on_edge))"
+)
+# Inside an outer ring, and neither inside nor on a hole of the same polygon.
+_INSIDE = (
+    f"transform(array({_HELD}), held -> exists(held, o -> o.ring = 0 and o.odd and not o.on_edge and "
+    "not exists(held, h -> h.poly = o.poly and h.ring > 0 and (h.odd or h.on_edge))))[0]"
+)

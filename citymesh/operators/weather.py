@@ -103,10 +103,13 @@ def keep_last(df: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
 
 
 def daily_weather(
-    raw: DataFrame, station: str | None, start: dt.date, end: dt.date, per_station: bool = False
+    raw: DataFrame, station: str | None, start: dt.date, end: dt.date, per_station: bool = False, **thresholds: float
 ) -> DataFrame:
-    """One cleaned weather row per date (and station) in the range, the last revision kept."""
-    recs = with_flags(sanitize(station_records(raw, station, start, end)))
+    """One cleaned weather row per date (and station) in the range, the last revision kept.
+
+    ``thresholds`` go to ``with_flags``.
+    """
+    recs = with_flags(sanitize(station_records(raw, station, start, end)), **thresholds)
     keys = ["station", "date"] if per_station else ["date"]
     cols = keys + list(DAILY_COLUMNS) + ["seq"]
     return keep_last(recs.select(*cols), keys).select(*keys, *DAILY_COLUMNS)

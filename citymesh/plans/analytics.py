@@ -154,8 +154,7 @@ def _flag_effect(per_key_day: DataFrame, key: str, weather: DataFrame, flag: str
     divided by the number of flagged dates, so no key-by-date grid is built.
     """
     w = broadcast_if_bounded(weather.select("date", flag), DAYS)
-    keys = per_key_day.select(key).distinct()
-    sums = per_key_day.join(w, "date").groupBy(key).agg(
+    sums = per_key_day.join(w, "date", "left").groupBy(key).agg(
         F.sum(F.when(F.col(flag) == 1, F.col("trips")).otherwise(0)).alias("_on"),
         F.sum(F.when(F.col(flag) == 0, F.col("trips")).otherwise(0)).alias("_off"),
     )
@@ -164,9 +163,9 @@ def _flag_effect(per_key_day: DataFrame, key: str, weather: DataFrame, flag: str
         F.count_if(F.col(flag) == 0).cast("int").alias("_off_days"),
     ).withColumn("_one", F.lit(1))
     # ``days`` is a single row; it is attached to every key by a broadcast on a constant.
-    out = keys.join(sums, key, "left").withColumn("_one", F.lit(1)).join(F.broadcast(days), "_one")
-    on_mean = F.when(F.col("_on_days") > 0, F.coalesce("_on", F.lit(0)) / F.col("_on_days"))
-    off_mean = F.when(F.col("_off_days") > 0, F.coalesce("_off", F.lit(0)) / F.col("_off_days"))
+    out = sums.withColumn("_one", F.lit(1)).join(F.broadcast(days), "_one")
+    on_mean = F.when(F.col("_on_days") > 0, F.col("_on") / F.col("_on_days"))
+    off_mean = F.when(F.col("_off_days") > 0, F.col("_off") / F.col("_off_days"))
     return out.select(key, "_on_days", "_off_days", on_mean.alias("_on_mean"), off_mean.alias("_off_mean"))
 
 

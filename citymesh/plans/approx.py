@@ -9,7 +9,7 @@ from citymesh.functions.clock import minutes_between
 from citymesh.functions.numeric import month_text
 from citymesh.operators.trips import HARMONIZED_COLUMNS
 from citymesh.operators import trips as T
-from citymesh.sources.tables import read_trip_tables
+from citymesh.sources.tables import TRIP_TABLES, read_trip_tables
 from citymesh.plans.trips import clean_trip_rows
 
 # Rank accuracy of percentile_approx: rank error at most n / ACCURACY.
@@ -82,7 +82,9 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float =
     """A reproducible 1% Bernoulli sample of clean trips, stratified by mode and month."""
     frames = []
     for mode, df in read_trip_tables(spark, data_dir).items():
-        tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        # The file's place inside the table, so that a copy of the table in another folder gives the same sample.
+        file = F.substring_index(F.col("_metadata.file_path"), f"/{TRIP_TABLES[mode]}.parquet", -1)
+        tagged = df.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
         frames.append(T.harmonize(tagged, mode, extra=["_file", "_row"]))
     h = frames[0]
     for f in frames[1:]:

@@ -31,25 +31,25 @@ from citymesh.plans.ingest import master_from_files
 from citymesh.sources import files
 from citymesh.sources.geojson import zone_layer_from_geojson
 from citymesh.sources.poi_csv import read_poi_csv
-from citymesh.sources.tables import with_global_position
+from citymesh.sources.tables import read_in_row_order, with_global_position
 from citymesh.sources.trip_files import scan_monthly_files
+from citymesh.sources.weather_json import read_weather_responses
 
 log = logging.getLogger(__name__)
 
 
-def write_facts_per_mode(facts: DataFrame, out_dir: str, year: int) -> str:
-    """One facts table per mode below ``out_dir`` (``trip_mode=<mode>``), replacing only the
-    modes present in ``facts``; rows sorted by date and zone inside each file."""
-    path = f"{out_dir.rstrip('/')}/zone_date_{year}.parquet"
-    (
-        facts.repartition("trip_mode")
-        .sortWithinPartitions("date", "taxi_zone_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trip_mode")
-        .parquet(path)
-    )
-    return path
+def write_facts_per_mode(facts: DataFrame, out_dir: str, year: int, modes: Sequence[str] = MODES) -> list[str]:
+    """One facts table per mode, ``{mode}_zone_date_{year}.parquet``, sorted by date and zone.
+
+    Each replaces the mode's earlier table, also when no facts are left.  The
+    paths are returned in the order of ``modes``, as the master job takes them.
+    """
+    paths = []
+    for mode in modes:
+        paths.append(f"{out_dir.rstrip('/')}/{mode}_zone_date_{year}.parquet")
+        own = facts.where(F.col("trip_mode") == mode).orderBy("date", "taxi_zone_id")
+        own.write.mode("overwrite").parquet(paths[-1])
+    return paths
 
 
 def trip_facts_job(
@@ -63,7 +63,7 @@ def trip_facts_job(
         log.warning("no trip files found for %s in %s", list(modes), raw_dir)
         return None
     trips = T.clean_trips(scan.trips, year) if clean else scan.trips
-    write_facts_per_mode(T.zone_date_facts(trips), out_dir, year)
+    write_facts_per_mode(T.zone_date_facts(trips), out_dir, year, modes)
     if clean:
         audit = T.cleaning_audit(scan.trips, year)
         for r in audit.collect():
@@ -111,14 +111,21 @@ def weather_job(
     station: str = MAIN_STATION,
     start: dt.date = dt.date(TARGET_YEAR, 1, 1),
     end: dt.date = dt.date(TARGET_YEAR, 12, 31),
+    **thresholds: float,
 ) -> None:
-    """Landed weather records (Parquet) -> one cleaned row per date, sorted by date.
+    """Landed weather records -> one cleaned row per date, sorted by date.
 
-    ``.parquet`` output is Parquet; any other name is written as CSV.
+    Records are a Parquet table (``.parquet``) or JSON responses of the feed
+    (any other name, wildcards allowed).  ``thresholds`` are those of the
+    weather flags: ``heavy_rain``, ``pleasant_min`` and ``pleasant_max``, in
+    the records' units.  ``.parquet`` output is Parquet; any other name is
+    written as CSV.
     """
-    raw = spark.read.parquet(records_path).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    feed = with_global_position(raw).drop("_file", "_row")
-    daily = W.daily_weather(feed, station, start, end).orderBy(F.asc_nulls_last("date"))
+    if files.is_parquet(records_path):
+        feed = with_global_position(read_in_row_order(spark, records_path)).drop("_file", "_row")
+    else:
+        feed = read_weather_responses(spark, records_path)
+    daily = W.daily_weather(feed, station, start, end, **thresholds).orderBy(F.asc_nulls_last("date"))
     files.write_by_suffix(daily, output_file, default_format="csv")
 
 

@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest size of a dimension that is broadcast to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def work_root(spark: SparkSession) -> str:
@@ -35,15 +35,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int | None, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when a proven upper bound on its rows is within ``limit``.
+def broadcast_if_bounded(df: DataFrame, max_rows: int | None, row_bytes: int = 100) -> DataFrame:
+    """Broadcast ``df`` when its size is proven to be small.
 
     ``max_rows`` is a bound known from parameters or a cheap count of the
-    source (e.g. the days of a date range, the features of a zone layer).
-    Without a bound, or above the limit, the join is left to Spark's
-    shuffle strategies.
+    source (e.g. the days of a date range, the features of a zone layer), and
+    ``row_bytes`` the size of its largest row.  Without a bound, or above
+    ``BROADCAST_MAX_BYTES``, the join is left to Spark.
     """
-    if max_rows is not None and max_rows <= limit:
+    if max_rows is not None and max_rows * row_bytes <= BROADCAST_MAX_BYTES:
         return F.broadcast(df)
     return df
 
@@ -52,16 +52,3 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of an iterative plan by a reliable checkpoint in the work root."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits than cores.
-
-    For CPU-heavy row work (text parsing) on an input stored in a few large
-    row groups; an input that already has enough splits is left alone, so
-    large inputs never pay for an extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

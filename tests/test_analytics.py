@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from citymesh.plans import analytics as A
@@ -95,3 +97,11 @@ MORE = [
 @pytest.mark.parametrize("query,sql", MORE, ids=[q.__name__ for q, _ in MORE])
 def test_more_queries_match_reference_sql(spark, sf_dir, query, sql):
     assert_same(query(spark, sf_dir), sf_dir, sql)
+
+
+def test_trips_of_zones_without_a_borough_keep_their_means(spark):
+    days = [dt.date(2025, 1, d) for d in (1, 2, 3)]
+    weather = spark.createDataFrame(list(zip(days, (1, 0, 0))), "date date, flag int")
+    trips = spark.createDataFrame([(None, days[0], 6), (None, days[1], 4), ("A", days[2], 2)], "borough string, date date, trips long")
+    got = {r.borough: (r._on_mean, r._off_mean) for r in A._flag_effect(trips, "borough", weather, "flag").collect()}
+    assert got == {None: (6.0, 2.0), "A": (0.0, 1.0)}

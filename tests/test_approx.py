@@ -1,4 +1,5 @@
 import math
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -6,6 +7,8 @@ from citymesh.functions.numeric import month_text
 from citymesh.plans import analytics as A
 from citymesh.plans import approx as X
 from citymesh.plans import trips as T
+from citymesh.sources.tables import TRIP_TABLES
+from compare import rows_of_spark
 
 
 def test_sample_is_reproducible_and_within_bounds(spark, sf_dir):
@@ -53,3 +56,10 @@ def test_top_pairs_are_the_busiest(spark, sf_dir):
     got = X.approx_top_od_pairs(spark, sf_dir).orderBy("rank").collect()
     assert [(r.pickup_zone, r.dropoff_zone, r.est_trips) for r in got] == [(r.pickup_zone, r.dropoff_zone, r.n) for r in want]
     assert [r.rank for r in got] == list(range(1, len(got) + 1))
+
+
+def test_sample_of_a_copied_folder_is_the_same(spark, data_root, tmp_path):
+    source, copy = f"{data_root}/sf0.001", str(tmp_path)
+    for name in TRIP_TABLES.values():
+        shutil.copyfile(f"{source}/{name}.parquet", f"{copy}/{name}.parquet")
+    assert rows_of_spark(X.stratified_trip_sample(spark, source)) == rows_of_spark(X.stratified_trip_sample(spark, copy))

@@ -1,10 +1,13 @@
-import json
+import datetime as dt
 
 from pyspark.sql import functions as F
 
+from citymesh.operators.master import pivot_modes, stack_facts
 from citymesh.plans import jobs
 from citymesh.plans import poi as P
 from citymesh.plans import trips as T
+from citymesh.plans.ingest import read_facts_files
+from citymesh.plans.master import zone_date_master
 from citymesh.plans.weather import daily_weather
 from citymesh.session import fresh_dir
 from citymesh.sources import files
@@ -27,7 +30,7 @@ def test_trip_facts_job_reads_months_and_skips_missing(spark, data_root):
     raw, out = fresh_dir(spark, "test-raw"), fresh_dir(spark, "test-facts")
     _land_months(spark, d, raw)
     audit = jobs.trip_facts_job(spark, raw, out)
-    facts = spark.read.parquet(f"{out}/zone_date_2025.parquet")
+    facts = spark.read.parquet(*[f"{out}/{m}_zone_date_2025.parquet" for m in ("yellow", "green", "fhv", "hvfhv")])
     # June files are withheld; the rest must equal the table-based facts without them.
     h = T.harmonized_trips(spark, d).where(F.col("file_month").between("2025-01", "2025-12") & (F.col("file_month") != "2025-06"))
     from citymesh.operators import trips as TR
@@ -47,11 +50,58 @@ def test_poi_and_weather_jobs(spark, data_root):
     feature = F.concat(F.lit('{"type":"Feature","properties":'), F.to_json(F.struct("object_id", "LocationID", "zone", "borough")), F.lit(',"geometry":'), F.col("geometry"), F.lit("}"))
     z.agg(F.concat(F.lit('{"type":"FeatureCollection","features":['), F.array_join(F.collect_list(feature), ","), F.lit("]}"))).coalesce(1).write.text(f"{out}/zones")
     audit = jobs.poi_features_job(spark, f"{out}/poi", f"{out}/zones", f"{out}/features.csv", point_col="the_geom").first()
-    got = files.read_csv(spark, f"{out}/features.csv")
     want = P.poi_zone_features(spark, d)
-    assert got.count() == want.count()
+    got = files.read_csv(spark, f"{out}/features.csv", want.schema)
+    assert rows_of_spark(got) == rows_of_spark(want)
     assert audit.pairs_after == want.agg(F.sum("poi_count_total")).first()[0]
     jobs.weather_job(spark, f"{d}/weather_records.parquet", f"{out}/weather_2025.csv")
-    w = files.read_csv(spark, f"{out}/weather_2025.csv")
-    assert w.count() == daily_weather(spark, d).count()
-    assert json is not None
+    want = daily_weather(spark, d)
+    assert rows_of_spark(files.read_csv(spark, f"{out}/weather_2025.csv", want.schema)) == rows_of_spark(want)
+
+
+def _facts(spark, rows):
+    return spark.createDataFrame(
+        [(dt.date(2025, 1, d), zone, mode, n, 1.0, 2.0, 3.0) for d, zone, mode, n in rows],
+        "date date, taxi_zone_id long, trip_mode string, trips_pickup long, trip_distance double, "
+        "fare_amount double, total_amount double",
+    )
+
+
+def test_rerun_replaces_a_mode_that_has_no_facts_left(spark):
+    out = fresh_dir(spark, "test-facts")
+    modes = ("yellow", "green")
+    jobs.write_facts_per_mode(_facts(spark, [(1, 5, "yellow", 2), (1, 5, "green", 3)]), out, 2025, modes)
+    paths = jobs.write_facts_per_mode(_facts(spark, [(1, 5, "yellow", 4)]), out, 2025, modes)
+    assert [spark.read.parquet(p).count() for p in paths] == [1, 0]
+
+
+def test_master_takes_the_facts_of_single_modes(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    out = fresh_dir(spark, "test-master")
+    paths = jobs.write_facts_per_mode(T.trip_facts_clean(spark, d), out, 2025)
+    P.poi_zone_features(spark, d).write.parquet(f"{out}/f.parquet")
+    daily_weather(spark, d).write.parquet(f"{out}/w.parquet")
+    jobs.master_job(spark, paths, f"{out}/f.parquet", f"{out}/w.parquet", f"{out}/m.parquet")
+    assert rows_of_spark(spark.read.parquet(f"{out}/m.parquet")) == rows_of_spark(zone_date_master(spark, d))
+
+
+def test_first_file_wins_whatever_its_size(spark):
+    out = fresh_dir(spark, "test-order")
+    # The second file is larger, so a scan starts with it.
+    for part, n, more in ((0, 3, 0), (1, 5, 500)):
+        rows = [(1, 7, "yellow", n)] + [(2, 100 + i, "yellow", 1) for i in range(more)]
+        files.write_csv(_facts(spark, rows).coalesce(1), f"{out}/{part}")
+        (name,) = [x for x in list_names(spark, f"{out}/{part}") if x.endswith(".csv")]
+        rename(spark, f"{out}/{part}/{name}", f"{out}/facts.csv/part-0000{part}.csv")
+    wide = pivot_modes(stack_facts(read_facts_files(spark, [f"{out}/facts.csv"])))
+    assert wide.where("taxi_zone_id = 7").first().trips_pickup_yellow == 3
+
+
+def test_weather_job_reads_feed_responses(spark):
+    out = fresh_dir(spark, "test-feed")
+    # Made-up readings in degrees Fahrenheit.
+    record = '[{"STATION": "S1", "DATE": "2025-03-01", "TMAX": "70", "TMIN": "60", "PRCP": "0.5"}]'
+    spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(f"{out}/responses")
+    jobs.weather_job(spark, f"{out}/responses", f"{out}/w.parquet", "S1", heavy_rain=0.4, pleasant_min=59, pleasant_max=77)
+    (day,) = spark.read.parquet(f"{out}/w.parquet").collect()
+    assert (day.temp_avg, day.heavy_rain_day, day.pleasant_temp_day) == (65.0, 1, 1)
