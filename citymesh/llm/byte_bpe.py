@@ -31,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Characters of a chunk, and of its overlap with the next one.
 CHUNK = 1 << 15
 OVERLAP = 1 << 10
+ROWS_AT_ONCE = 500
 # A boundary this close to a chunk's end may change with the text behind it.
 UNSURE = 3
 
@@ -86,7 +87,7 @@ def decode_ids(encoded: DataFrame, ranks_file: str | None = None, ids_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoding(ranks.value)
         tokens = np.array([coder.decode_single_token_bytes(i) for i in range(coder.n_vocab)], object)
-        for batch in batches:
+        for batch in _small_batches(batches):
             ids = (x.as_py() for x in batch[ids_col])
             texts = [None if x is None else b"".join(tokens[np.frombuffer(x, "<u4")].tolist()) for x in ids]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
@@ -107,12 +108,19 @@ def _share_ranks(spark: SparkSession, path: str | None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose results take little memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def _encoded(texts: DataFrame, ranks: Broadcast) -> DataFrame:
     """(id, ids) of each text, encoded by itself."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(ranks.value).encode_to_numpy
-        for batch in batches:
+        for batch in _small_batches(batches):
             ids = [encode(t.as_py(), disallowed_special=()).astype("<u4").tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(ids, pa.binary())], ["id", "ids"])
 

@@ -39,7 +39,7 @@ BROADCAST_IDS = 4_000_000
 MATCHES = (1, 2, 4, 8)
 # A block of a family holds about this many texts and shingles.
 BLOCK_TEXTS = 512
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 18
 # Shingles whose hash lies in the lowest three of eight parts are counted first.
 COUNTED_PARTS = 3
 ROWS_AT_ONCE = 1000

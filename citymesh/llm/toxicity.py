@@ -73,14 +73,20 @@ def _telling(feature: np.ndarray, label: np.ndarray, share: float) -> np.ndarray
 
 def fit(texts: list[str], toxic: list[int], rounds: int = 200, rate: float = 0.1, decay: float = 1e-5) -> SentenceModel:
     """Maximum likelihood of the noisy-or by gradient steps (Adam) over all given texts."""
-    feature, sentence, row, *_ = _sentences(pa.array(texts, pa.string()))
     label = np.array(toxic, float)
-    pairs = np.unique(row[sentence] * (1 << FEATURE_BITS) + feature)
-    pairs = pairs & ((1 << FEATURE_BITS) - 1), pairs >> FEATURE_BITS
-    used = _telling(pairs[0], label[pairs[1]], label.mean() if len(label) else 0.0)[feature]
-    # A word counts once in a sentence.
-    cells = np.unique(sentence[used] * (1 << FEATURE_BITS) + feature[used])
-    sentence, feature = cells >> FEATURE_BITS, cells & ((1 << FEATURE_BITS) - 1)
+    rows, cells, pairs, sentences = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+    for at in range(0, len(texts), ROWS_AT_ONCE):
+        feature, sentence, row, *_ = _sentences(pa.array(texts[at : at + ROWS_AT_ONCE], pa.string()))
+        # A feature counts once in a sentence and once in a text.
+        cells.append(np.unique(((sentence + sentences) << FEATURE_BITS) + feature))
+        pairs.append(np.unique(((row[sentence] + at) << FEATURE_BITS) + feature))
+        rows.append(row + at)
+        sentences += len(row)
+    row, cell, pair = np.concatenate(rows), np.concatenate(cells), np.concatenate(pairs)
+    known = (1 << FEATURE_BITS) - 1
+    telling = _telling(pair & known, label[pair >> FEATURE_BITS], label.mean() if len(label) else 0.0)
+    cell = cell[telling[cell & known]]
+    sentence, feature = cell >> FEATURE_BITS, cell & known
     names, feature = np.unique(feature, return_inverse=True)
     w = np.zeros(len(names) + 1)
     w[-1] = -5.0
@@ -101,7 +107,7 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 200, rate: float = 0.1
     return SentenceModel(weights, float(w[-1]))
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", per_class: int = 4000, seed: int = 7) -> SentenceModel:
+def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", per_class: int = 2000, seed: int = 7) -> SentenceModel:
     """Fit a model on at most ``per_class`` texts of each label, chosen by a hash.
 
     Rows without a label or text are left out.  Without any row the model
