@@ -154,12 +154,14 @@ def publish_master(harmonized: DataFrame, facts_table: str, master_table: str, c
     agg = facts_stream(harmonized, year)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        # The facts and the touched keys both come from the batch: compute it once.
+        spark, batch = batch.sparkSession, batch.persist()
         upsert(batch.withColumn("month", month_text(F.col("date"))), facts_table, FACT_KEYS, ["trip_mode", "month"])
         touched = batch.select("date", "taxi_zone_id").distinct()
         facts = read_facts(spark, facts_table).join(touched, ["date", "taxi_zone_id"], "left_semi")
         wide = M.pivot_modes(M.stack_facts([facts]))
         rows = M.join_dimensions(wide, features, weather, max_zone_rows, max_weather_rows)
         upsert(rows.withColumn("month", month_text(F.col("date"))), master_table, ["date", "taxi_zone_id"], ["month"])
+        batch.unpersist()
 
     _run(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
