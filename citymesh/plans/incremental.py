@@ -1,21 +1,25 @@
 """Keeping the facts and the master current as monthly trip files arrive.
 
 A (mode, file_month) batch is turned into *partial* facts (counts, sums
-and non-null counts per date, zone and mode), stored as its own partition
-of a contributions table.  A re-delivered batch overwrites its partition,
-so it replaces rather than adds to its earlier contribution.  The facts
-of every month the batch touches are then recomputed from the stored
-partials of all batches (never from trip rows) and overwrite their
-(mode, month) partitions of the facts table.  The master is refreshed the
-same way, one month partition at a time.
-
-Finished arrivals are recorded as marker files.  A merge is idempotent,
-so a run stopped half-way simply redoes its unfinished arrival on restart
-and skips the recorded ones.
+and non-null counts per date, zone and mode), stored in partitions of its
+own.  A re-delivered batch overwrites them, so it replaces rather than
+adds to its earlier contribution.  The facts of every month that a batch
+touches are then rebuilt from the stored partials of all batches (never
+from trip rows), and the master from the facts, month by month.
+
+All waiting deliveries are merged together: one job for their partials and
+one for the touched months.  Each store keeps a ledger of the deliveries
+it holds, written last.  Every step before it can be repeated, so a run
+stopped anywhere continues on restart, and a master that missed a merge
+catches up with its next refresh.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,19 +30,28 @@ from citymesh.operators.trips import clean_trips, harmonize
 from citymesh.sources.hadoop import list_names, path_exists
 
 FACT_KEYS = ["date", "taxi_zone_id", "trip_mode"]
+BATCH_PARTITIONS = ["trip_mode", "file_month", "month"]
+
+
+class Delivery(NamedTuple):
+    """One arrival of a monthly trip file; ``name`` is unique to the arrival."""
+
+    name: str
+    mode: str
+    file_month: str
+    trips: DataFrame
 
 
 def partial_facts(clean: DataFrame) -> DataFrame:
-    """Additive per-(date, zone, mode) aggregates from which facts are exact to rebuild."""
+    """Additive per-(date, zone, mode, file_month) aggregates from which facts are exact to rebuild."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for m in MEAN_MEASURES:
         aggs += [F.sum(m).alias(f"s_{m}"), F.count(m).alias(f"c_{m}")]
-    return clean.groupBy(F.col("date"), F.col("pickup_location_id").alias("taxi_zone_id"), "trip_mode").agg(*aggs)
+    return clean.groupBy("date", F.col("pickup_location_id").alias("taxi_zone_id"), "trip_mode", "file_month").agg(*aggs)
 
 
 def facts_from_partials(partials: DataFrame) -> DataFrame:
-    """Zone-date facts from partial aggregates of any number of batches (marker rows ignored)."""
-    partials = partials.where(F.col("date").isNotNull())
+    """Zone-date facts from partial aggregates of any number of batches."""
     aggs = [F.sum("n").cast("bigint").alias("trips_pickup")]
     for m in MEAN_MEASURES:
         c = F.sum(f"c_{m}")
@@ -46,107 +59,91 @@ def facts_from_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*FACT_KEYS).agg(*aggs)
 
 
-def _write_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+def _replace_partitions(df: DataFrame, path: str, cols: list[str], partitions: Iterable[tuple[str, ...]]) -> None:
+    """Write ``df`` over its partitions and over ``partitions``, even those it has no rows for.
+
+    A dynamic overwrite leaves partitions alone that get no row, so each of
+    ``partitions`` gets a marker row without a date, which readers skip.
+    """
+    partitions = sorted(partitions)
+    if partitions:
+        markers = df.sparkSession.createDataFrame(partitions, ", ".join(f"{c} string" for c in cols))
+        df = df.unionByName(markers, allowMissingColumns=True)
+    df.repartition(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+
+
+def _read_rows(spark: SparkSession, path: str, months: set[str] | None) -> DataFrame:
+    """The table's rows of the given months (all when None), without marker rows."""
+    df = spark.read.parquet(path).where(F.col("date").isNotNull())
+    return df if months is None else df.where(F.col("month").isin(sorted(months)))
+
+
+class Ledger:
+    """The names of finished deliveries with the months each touched, one row per pair."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def entries(self) -> dict[str, set[str]]:
+        """Months by delivery; as many rows as files have been delivered, a few months each."""
+        out: dict[str, set[str]] = {}
+        if path_exists(self.spark, self.path):
+            for r in self.spark.read.schema("delivery string, month string").parquet(self.path).collect():
+                out.setdefault(r.delivery, set()).update([r.month] if r.month else [])
+        return out
+
+    def add(self, entries: dict[str, set[str]]) -> None:
+        rows = [(name, month) for name, months in entries.items() for month in (sorted(months) or [None])]
+        if rows:
+            self.spark.createDataFrame(rows, "delivery string, month string").coalesce(1).write.mode("append").parquet(self.path)
 
 
 class MonthlyFactsStore:
     """Clean zone-date facts maintained by merging (mode, file_month) trip batches.
 
-    Contributions are partitioned by (mode, file_month, service month), so
-    the months a batch touches are read from folder names and the facts of
-    a month are rebuilt from the partitions of that month alone.
+    Partials are partitioned by (mode, file_month, service month), so the
+    months a batch touches are read from folder names, and the facts of a
+    month are rebuilt from the partitions of that month alone.
     """
 
     def __init__(self, spark: SparkSession, root: str, year: int = TARGET_YEAR):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.year = year
-        self.contributions = f"{self.root}/contributions"
-        self.facts_path = f"{self.root}/facts"
-        self.done_dir = f"{self.root}/_done"
-
-    # -- bookkeeping -------------------------------------------------------
-    def _marker(self, arrival: str) -> str:
-        return f"{self.done_dir}/{arrival}"
-
-    def is_done(self, arrival: str) -> bool:
-        return path_exists(self.spark, self._marker(arrival))
-
-    def _mark_done(self, arrival: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self._marker(arrival))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.create(p, True).close()
-
-    def finished(self) -> list[str]:
-        return list_names(self.spark, self.done_dir)
-
-    # -- merging -----------------------------------------------------------
-    def _months_of(self, path: str) -> set[str]:
-        """Service months a batch contributes to, read from its partition folders (no job)."""
-        return {n.split("=", 1)[1] for n in list_names(self.spark, path) if n.startswith("month=")}
-
-    def merge(self, batch: DataFrame, mode: str, file_month: str, arrival: str) -> set[str] | None:
-        """Merge one arrival of a batch; returns the months whose facts changed (None if skipped)."""
-        if self.is_done(arrival):
-            return None
-        part = f"{self.contributions}/trip_mode={mode}/file_month={file_month}"
-        old = self._months_of(part)
-        p = partial_facts(clean_trips(harmonize(batch, mode), self.year))
-        p = p.withColumns({"file_month": F.lit(file_month), "month": month_text(F.col("date"))})
-        if old:
-            # A re-delivery: its months are needed before the write to find the
-            # months it no longer reaches (one small job over the batch).
-            new = {r.month for r in p.select("month").distinct().collect()}
-            _write_partitions(p, self.contributions, ["trip_mode", "file_month", "month"])
-        else:
-            _write_partitions(p, self.contributions, ["trip_mode", "file_month", "month"])
-            new = self._months_of(part)
-        gone = old - new
-        if gone:
-            # Months the earlier delivery reached but this one does not: overwrite
-            # their partitions with an empty marker row (no date), which the
-            # facts ignore, so no stale contribution survives.
-            marker = self.spark.createDataFrame(
-                [(mode, file_month, m) for m in sorted(gone)], "trip_mode string, file_month string, month string"
-            )
-            empty = marker.select(
-                F.lit(None).cast("date").alias("date"),
-                F.lit(None).cast("bigint").alias("taxi_zone_id"),
-                "trip_mode",
-                F.lit(0).cast("bigint").alias("n"),
-                *[c for m in MEAN_MEASURES for c in (F.lit(None).cast("double").alias(f"s_{m}"), F.lit(0).cast("bigint").alias(f"c_{m}"))],
-                "file_month",
-                "month",
-            )
-            _write_partitions(empty, self.contributions, ["trip_mode", "file_month", "month"])
-        touched = old | new
-        if touched:
-            self._refresh_facts(mode, touched)
-        self._mark_done(arrival)
-        return touched
-
-    def _refresh_facts(self, mode: str, months: set[str]) -> None:
-        c = self.spark.read.parquet(self.contributions)
-        c = c.where((F.col("trip_mode") == mode) & F.col("month").isin(sorted(months)))
-        f = facts_from_partials(c).withColumn("month", month_text(F.col("date")))
-        # One empty marker row (no date) per touched month makes every touched
-        # partition be rewritten, even a month whose facts are now empty.
-        markers = self.spark.createDataFrame([(mode, m) for m in sorted(months)], "trip_mode string, month string").select(
-            *[F.lit(None).cast(f.schema[c].dataType).alias(c) for c in f.columns if c not in ("trip_mode", "month")],
-            "trip_mode",
-            "month",
-        )
-        _write_partitions(f.unionByName(markers), self.facts_path, ["trip_mode", "month"])
+        self.contributions = f"{root.rstrip('/')}/contributions"
+        self.facts_path = f"{root.rstrip('/')}/facts"
+        self.ledger = Ledger(spark, f"{root.rstrip('/')}/merged")
+
+    def _months_of(self, mode: str, file_month: str) -> set[str]:
+        """Service months a stored batch reaches or once reached, from its partition folders (no job)."""
+        folder = f"{self.contributions}/trip_mode={mode}/file_month={file_month}"
+        return {n.split("=", 1)[1] for n in list_names(self.spark, folder) if n.startswith("month=")}
+
+    def merge(self, deliveries: Sequence[Delivery]) -> set[str]:
+        """Merge the deliveries not merged yet, in one pass; returns the months whose facts changed.
+
+        Of several deliveries of one batch the last in order counts.
+        """
+        finished = self.ledger.entries()
+        waiting = [d for d in deliveries if d.name not in finished]
+        if not waiting:
+            return set()
+        batches = {(d.mode, d.file_month): d.trips for d in waiting}
+        trips = [harmonize(df, mode).withColumn("file_month", F.lit(fm)) for (mode, fm), df in batches.items()]
+        partials = partial_facts(clean_trips(reduce(DataFrame.unionByName, trips), self.year))
+        earlier = [(*b, month) for b in batches for month in self._months_of(*b)]
+        _replace_partitions(partials.withColumn("month", month_text(F.col("date"))), self.contributions, BATCH_PARTITIONS, earlier)
+
+        touched = {b: self._months_of(*b) for b in batches}
+        months = set().union(*touched.values())
+        if months:
+            facts = facts_from_partials(_read_rows(self.spark, self.contributions, months))
+            _replace_partitions(facts.withColumn("month", month_text(F.col("date"))), self.facts_path, ["month"], [(m,) for m in months])
+        self.ledger.add({d.name: touched[d.mode, d.file_month] for d in waiting})
+        return months
 
     def facts(self, months: set[str] | None = None) -> DataFrame:
         """The current facts table, or its rows of the given service months (partition-pruned)."""
-        cols = ["date", "taxi_zone_id", "trip_mode", "trips_pickup", *MEAN_MEASURES]
-        f = self.spark.read.parquet(self.facts_path)
-        if months is not None:
-            f = f.where(F.col("month").isin(sorted(months)))
-        return f.where(F.col("date").isNotNull()).select(*cols)
+        return _read_rows(self.spark, self.facts_path, months).select(*FACT_KEYS, "trips_pickup", *MEAN_MEASURES)
 
 
 class MasterStore:
@@ -156,22 +153,22 @@ class MasterStore:
                  max_zone_rows: int | None, max_weather_rows: int | None):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/master"
+        self.ledger = Ledger(spark, f"{root.rstrip('/')}/refreshed")
         self.features = features
         self.weather = weather
         self.zb, self.wb = max_zone_rows, max_weather_rows
 
-    def refresh(self, facts: DataFrame, months: set[str] | None = None) -> None:
-        """Rewrite the master rows of ``months`` (all months when None) from ``facts``."""
-        f = facts if months is None else facts.where(month_text(F.col("date")).isin(sorted(months)))
-        wide = M.pivot_modes(M.stack_facts([f]))
-        m = M.join_dimensions(wide, self.features, self.weather, self.zb, self.wb).withColumn("month", month_text(F.col("date")))
+    def refresh(self, store: MonthlyFactsStore) -> set[str]:
+        """Rewrite the months touched by deliveries that the master doesn't hold yet; returns them."""
+        held = self.ledger.entries()
+        missed = {name: months for name, months in store.ledger.entries().items() if name not in held}
+        months = set().union(*missed.values())
         if months:
-            # Marker rows (no date) make every refreshed month partition be rewritten.
-            markers = self.spark.createDataFrame([(x,) for x in sorted(months)], "month string").select(
-                *[F.lit(None).cast(m.schema[c].dataType).alias(c) for c in m.columns if c != "month"], "month"
-            )
-            m = m.unionByName(markers)
-        _write_partitions(m, self.path, ["month"])
+            wide = M.pivot_modes(M.stack_facts([store.facts(months)]))
+            rows = M.join_dimensions(wide, self.features, self.weather, self.zb, self.wb)
+            _replace_partitions(rows.withColumn("month", month_text(F.col("date"))), self.path, ["month"], [(m,) for m in months])
+        self.ledger.add(missed)
+        return months
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).where(F.col("date").isNotNull()).select(*M.MASTER_COLUMNS)
+        return _read_rows(self.spark, self.path, None).select(*M.MASTER_COLUMNS)

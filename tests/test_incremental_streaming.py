@@ -1,12 +1,14 @@
 import datetime as dt
 import time
 
-from pyspark.sql import functions as F
-
 from citymesh.operators import trips as TR
-from citymesh.plans.incremental import MonthlyFactsStore
-from citymesh.session import fresh_dir
+from citymesh.operators.features import FEATURE_COLUMNS
+from citymesh.operators.weather import DAILY_COLUMNS
+from citymesh.plans.incremental import Delivery, MasterStore, MonthlyFactsStore
+from citymesh.session import fresh_dir, work_root
+from citymesh.sources.hadoop import list_names
 from citymesh.streaming import trips as ST
+from citymesh.streaming.sinks import upsert
 
 SCHEMA = "PULocationID int, DOLocationID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, fare_amount double, total_amount double, file_month string"
 
@@ -36,33 +38,75 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.select("date", "taxi_zone_id", "trip_mode", "trips_pickup", "trip_distance", "fare_amount", "total_amount").collect())
 
 
+def _delivery(spark, name, fm, rows):
+    return Delivery(name, "yellow", fm, spark.createDataFrame(rows, SCHEMA))
+
+
 def test_month_merge_with_redelivery_and_restart(spark):
     rows = _rows()
     root = fresh_dir(spark, "test-store")
-    store = MonthlyFactsStore(spark, root)
     order = [("2025-02", "a1"), ("2025-01", "a2"), ("2025-02", "a3"), ("2025-03", "a4")]
-    for fm, arrival in order[:2]:
-        store.merge(spark.createDataFrame(rows[fm], SCHEMA), "yellow", fm, arrival)
-    # A new store object on the same folder resumes: finished arrivals are skipped.
+    deliveries = [_delivery(spark, name, fm, rows[fm]) for fm, name in order]
+    assert MonthlyFactsStore(spark, root).merge(deliveries[:2]) == {"2025-01", "2025-02"}
+    # A new store object on the same folder resumes: finished deliveries are skipped.
     store = MonthlyFactsStore(spark, root)
-    for fm, arrival in order:
-        store.merge(spark.createDataFrame(rows[fm], SCHEMA), "yellow", fm, arrival)
-    assert sorted(store.finished()) == ["a1", "a2", "a3", "a4"]
+    assert store.merge(deliveries[:2]) == set()
+    for d in deliveries:
+        store.merge([d])
+    assert sorted(store.ledger.entries()) == ["a1", "a2", "a3", "a4"]
     assert _sorted(store.facts()) == _sorted(_one_pass(spark, rows))
 
 
 def test_redelivery_reaching_fewer_months_replaces_old_contribution(spark):
     rows = _rows()
     store = MonthlyFactsStore(spark, fresh_dir(spark, "test-store-shrink"))
-    store.merge(spark.createDataFrame(rows["2025-02"], SCHEMA), "yellow", "2025-02", "b1")
+    store.merge([_delivery(spark, "b1", "2025-02", rows["2025-02"])])
     # The corrected delivery drops the late January row of the February file.
     corrected = [r for r in rows["2025-02"] if r[2].month == 2]
-    store.merge(spark.createDataFrame(corrected, SCHEMA), "yellow", "2025-02", "b2")
+    store.merge([_delivery(spark, "b2", "2025-02", corrected)])
     want = _one_pass(spark, {"2025-02": corrected})
     assert _sorted(store.facts()) == _sorted(want)
     assert all(r.date.month == 2 for r in store.facts().collect())
 
 
+def test_master_catches_up_after_a_stop_between_merge_and_refresh(spark):
+    rows = _rows()
+    root = fresh_dir(spark, "test-master-store")
+    features = spark.createDataFrame([(1, 4, "Made-up Park", *[0] * 7)], ", ".join(
+        f"{c} {'string' if c == 'poi_name_examples' else 'bigint'}" for c in ("taxi_zone_id", *FEATURE_COLUMNS)))
+    weather = spark.createDataFrame([], ", ".join(["date date", *[f"{c} {'int' if c.endswith('_day') else 'double'}" for c in DAILY_COLUMNS]]))
+
+    def stores():
+        return MonthlyFactsStore(spark, root), MasterStore(spark, root, features, weather, None, None)
+
+    facts, master = stores()
+    facts.merge([_delivery(spark, "c1", "2025-01", rows["2025-01"])])
+    assert master.refresh(facts) == {"2025-01"}
+    facts.merge([_delivery(spark, "c2", "2025-02", rows["2025-02"])])
+    # Stopped here: the facts hold the delivery and the master doesn't.
+    facts, master = stores()
+    assert facts.merge([_delivery(spark, "c2", "2025-02", rows["2025-02"]), _delivery(spark, "c3", "2025-03", rows["2025-03"])]) == {"2025-03"}
+    assert master.refresh(facts) == {"2025-01", "2025-02", "2025-03"}
+    assert master.refresh(facts) == set()
+    want = {(r.date, r.taxi_zone_id): (r.trips_pickup, r.fare_amount) for r in _one_pass(spark, rows).collect()}
+    got = {(r.date, r.taxi_zone_id): (r.trips_pickup_yellow, r.fare_amount_yellow) for r in master.table().collect()}
+    assert got == want
+    assert {r.poi_count_total for r in master.table().where("taxi_zone_id = 1").collect()} == {4}
+
+
+def test_upsert_replaces_by_key_and_leaves_only_the_table(spark):
+    root = fresh_dir(spark, "test-upsert")
+    schema = "id int, month string, v int"
+    upsert(spark.createDataFrame([(1, "a", 1), (2, "a", 1), (3, "b", 1)], schema), f"{root}/t", ["id"], ["month"])
+    before = set(list_names(spark, work_root(spark)))
+    for _ in range(2):
+        upsert(spark.createDataFrame([(2, "a", 5), (4, "c", 5)], schema), f"{root}/t", ["id"], ["month"])
+    upsert(spark.createDataFrame([], schema), f"{root}/t", ["id"], ["month"])
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/t").select("id", "month", "v").collect())
+    assert got == [(1, "a", 1), (2, "a", 5), (3, "b", 1), (4, "c", 5)]
+    assert list_names(spark, root) == ["t"] and set(list_names(spark, work_root(spark))) == before
+
+
 def test_facts_stream_equals_batch_after_restart(spark):
     rows = _rows()
     root = fresh_dir(spark, "test-stream")
@@ -90,4 +134,3 @@ def test_facts_stream_equals_batch_after_restart(spark):
     land(2, "2025-03")
     run()
     assert _sorted(ST.read_facts(spark, table)) == _sorted(_one_pass(spark, rows))
-    assert F is not None
