@@ -97,4 +97,5 @@ def strict_date(c: Column, name: str = "date") -> Column:
 
 def month_text(d: Column) -> Column:
     """YYYY-MM of a date or wall-clock timestamp, independent of the session time zone."""
-    return F.when(d.isNotNull(), F.format_string("%04d-%02d", F.year(d), F.month(d)))
+    day = d.cast("date").cast("string")
+    return F.substring(day, F.lit(1), F.length(day) - 3)

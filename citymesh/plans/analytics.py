@@ -131,6 +131,25 @@ def od_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def od_borough_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips between boroughs per mode and month (borough null for zones without a feature).
+
+    Trips are counted per zone pair first, so only the counts meet the zone layer.
+    """
+    boroughs = zone_boroughs(read_table(spark, data_dir, "taxi_zones"))
+    bound = zone_row_bound(spark, data_dir)
+    flows = (
+        _pickups(spark, data_dir)
+        .where(F.col("dropoff_location_id").isNotNull())
+        .groupBy("pickup_location_id", "dropoff_location_id", "trip_mode", month_text(F.col("date")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    for end in ("pickup", "dropoff"):
+        named = boroughs.select(F.col("taxi_zone_id").alias(f"{end}_location_id"), F.col("borough").alias(f"{end}_borough"))
+        flows = flows.join(broadcast_if_bounded(named, bound), f"{end}_location_id", "left")
+    return flows.groupBy("pickup_borough", "dropoff_borough", "trip_mode", "month").agg(F.sum("trips").alias("trips"))
+
+
 def top_zones_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest pickup zones of each day (ties to the smaller zone id)."""
     per = _pickups(spark, data_dir).groupBy("date", F.col("pickup_location_id").alias("taxi_zone_id")).agg(

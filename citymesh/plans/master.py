@@ -13,7 +13,7 @@ from citymesh.operators.features import FEATURE_COLUMNS
 from citymesh.plans.poi import poi_zone_features
 from citymesh.plans.trips import clean_trip_rows
 from citymesh.plans.weather import weather_feed
-from citymesh.session import fresh_dir
+from citymesh.session import checkpoint, fresh_dir
 from citymesh.sources import files
 from citymesh.sources.tables import read_table
 
@@ -56,20 +56,23 @@ def master_schema() -> str:
 
 
 def round_trip(spark: SparkSession, df: DataFrame, folder: str, schema: str) -> tuple[DataFrame, DataFrame]:
-    """Write ``df`` as Parquet and as CSV below ``folder`` and read both back with ``schema``.
+    """Write ``df`` as CSV and as Parquet below ``folder`` and read both back with ``schema``.
 
-    ``df`` is computed once, into the Parquet copy; the CSV copy is written
-    from it.  Raises when the copies differ in any row (compared as
-    multisets, distributed).
+    ``df`` is computed once, into a checkpoint that both copies are written
+    from and compared with.  Raises when a copy differs in any row (compared
+    as multisets, distributed).
     """
-    csv_path, pq_path = f"{folder}/master.csv", f"{folder}/master.parquet"
-    files.write_by_suffix(df, pq_path)
-    from_pq = spark.read.schema(schema).parquet(pq_path)
-    files.write_by_suffix(from_pq, csv_path)
-    from_csv = files.read_by_suffix(spark, csv_path, schema)
-    if from_csv.exceptAll(from_pq).limit(1).count() or from_pq.exceptAll(from_csv).limit(1).count():
-        raise AssertionError("the CSV copy of the table differs from the Parquet copy")
-    return from_csv, from_pq
+    df = checkpoint(df)
+    n_rows = df.count()
+    copies = []
+    for name in ("master.csv", "master.parquet"):
+        files.write_by_suffix(df, f"{folder}/{name}")
+        copy = files.read_by_suffix(spark, f"{folder}/{name}", schema)
+        # With as many rows on both sides, one direction shows every difference.
+        if copy.count() != n_rows or not df.exceptAll(copy).isEmpty():
+            raise ValueError(f"{name} read back differs from the table written")
+        copies.append(copy)
+    return copies[0], copies[1]
 
 
 def master_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

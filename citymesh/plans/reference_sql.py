@@ -476,3 +476,38 @@ SELECT object_id, taxi_zone_id, geometry_type, CAST(len(polys) AS INTEGER) AS po
   list_min(list_transform(pts, lambda q: q[2])) AS ymin, list_max(list_transform(pts, lambda q: q[2])) AS ymax
 FROM p
 """
+
+# Fares, tips and totals of clean yellow and green trips per pickup zone and month, NaN skipped.
+ZONE_MONTH_REVENUE_SQL = """
+WITH t AS (
+  SELECT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, PULocationID AS z, trip_distance, fare_amount,
+    total_amount, passenger_count, congestion_surcharge, cbd_congestion_fee, tip_amount FROM yellow_trips
+  UNION ALL
+  SELECT lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, trip_distance, fare_amount,
+    total_amount, passenger_count, congestion_surcharge, cbd_congestion_fee, tip_amount FROM green_trips
+)
+SELECT CAST(z AS BIGINT) AS taxi_zone_id, strftime(p, '%Y-%m') AS month,
+  sum(fare_amount) FILTER (WHERE NOT isnan(fare_amount)) AS fare_sum,
+  sum(tip_amount) FILTER (WHERE NOT isnan(tip_amount)) AS tip_sum,
+  sum(total_amount) FILTER (WHERE NOT isnan(total_amount)) AS total_sum
+FROM t
+WHERE year(p) = 2025 AND z BETWEEN 1 AND 263 AND coalesce(d >= p, true)
+  AND coalesce(least(trip_distance, fare_amount, total_amount, passenger_count, congestion_surcharge, cbd_congestion_fee) >= 0, true)
+GROUP BY ALL
+"""
+
+# Clean trips between boroughs of the zone layer per mode and month.
+BOROUGH_FLOWS_SQL = HARMONIZED_TRIPS_CTE + """
+, b AS (SELECT CAST(LocationID AS BIGINT) AS id, min(borough) AS borough FROM taxi_zones GROUP BY ALL)
+SELECT p.borough AS pickup_borough, q.borough AS dropoff_borough, trip_mode, strftime(date, '%Y-%m') AS month, count(*) AS trips
+FROM clean LEFT JOIN b p ON p.id = pickup_location_id LEFT JOIN b q ON q.id = dropoff_location_id
+WHERE dropoff_location_id IS NOT NULL
+GROUP BY ALL
+"""
+
+# Spread of the stations' readings per 2025 date, the main station's value and the others' median.
+STATION_AGREEMENT_SQL = "SELECT date, reading, CAST(count(*) AS INTEGER) AS stations, max(v) - min(v) AS spread," + """
+  max(v) FILTER (WHERE station = 'ZZW00090001') AS main_value, median(v) FILTER (WHERE station <> 'ZZW00090001') AS others_median
+FROM (UNPIVOT (""" + ALL_STATIONS_DAILY_SQL + """) ON tmax, tmin, prcp, awnd, snow INTO NAME reading VALUE v)
+GROUP BY ALL
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymesh.constants import MEASURES, MODES, TARGET_YEAR, ZONE_MAX, ZONE_MIN
-from citymesh.functions.numeric import month_text, strip_ws
+from citymesh.functions.numeric import month_text, null_nan, strip_ws
 from citymesh.operators import trips as T
+from citymesh.session import fresh_dir
 from citymesh.sources.tables import read_trip_tables
 
 
@@ -26,9 +27,11 @@ def trip_schema_harmonize(spark: SparkSession, data_dir: str) -> DataFrame:
     return harmonized_trips(spark, data_dir).select(*T.HARMONIZED_COLUMNS)
 
 
-def trip_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean trips of 2025 as a reusable table."""
-    return clean_trip_rows(spark, data_dir).select(*T.HARMONIZED_COLUMNS)
+def trip_clean_rows(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The clean trips of 2025, written to ``table`` (by default a new one in the work folder) for reuse."""
+    table = table or f"{fresh_dir(spark, 'clean-trips')}/clean"
+    clean_trip_rows(spark, data_dir).select(*T.HARMONIZED_COLUMNS).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 def trip_facts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +49,16 @@ def trip_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.cleaning_audit(harmonized_trips(spark, data_dir))
 
 
-def trip_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip the cleaning drops, with the first rule it broke."""
-    q = T.quarantine_trips(harmonized_trips(spark, data_dir))
-    return q.select(
+def trip_reject_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every trip the cleaning drops, with the first rule it broke.
+
+    Writes the tables ``clean`` and ``quarantine`` side by side below
+    ``folder`` (by default a new one in the work folder).
+    """
+    folder = folder or fresh_dir(spark, "sorted-trips")
+    trip_clean_rows(spark, data_dir, f"{folder}/clean")
+    T.quarantine_trips(harmonized_trips(spark, data_dir)).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine").select(
         "trip_mode",
         "file_month",
         "pickup_datetime",
@@ -141,11 +150,18 @@ def exact_copy_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def trip_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed: rows, distinct rows and removed exact copies."""
+def trip_exact_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Per feed: rows, distinct rows and removed exact copies.
+
+    Writes each feed's distinct trips, with the copies each had in
+    ``_copies``, as a table named for the mode below ``folder`` (by default
+    a new one in the work folder).
+    """
+    folder = folder or fresh_dir(spark, "distinct-trips")
     out = None
     for mode, df in read_trip_tables(spark, data_dir).items():
-        r = exact_copy_counts(df).agg(
+        exact_copy_counts(df).write.mode("overwrite").parquet(f"{folder}/{mode}")
+        r = spark.read.parquet(f"{folder}/{mode}").agg(
             F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
         )
         r = r.select(
@@ -192,3 +208,18 @@ def fare_per_mile_by_mode_month(spark: SparkSession, data_dir: str) -> DataFrame
     return c.groupBy("trip_mode", month_text(F.col("date")).alias("month")).agg(
         F.count(F.lit(1)).alias("trips"), (F.sum("_fare") / F.sum("trip_distance")).alias("fare_per_mile")
     )
+
+
+def zone_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares, tips and totals of clean yellow and green trips per pickup zone and month.
+
+    A missing value is skipped in its own sum only; a tip is summed as it is, even when negative.
+    """
+    tables = read_trip_tables(spark, data_dir, ("yellow", "green"))
+    yellow, green = (T.harmonize(df, mode, extra=["tip_amount"]) for mode, df in tables.items())
+    c = T.clean_trips(yellow.unionByName(green))
+    return c.groupBy(F.col("pickup_location_id").alias("taxi_zone_id"), month_text(F.col("date")).alias("month")).agg(
+        F.sum("fare_amount").alias("fare_sum"),
+        F.sum(null_nan(F.col("tip_amount").cast("double"))).alias("tip_sum"),
+        F.sum("total_amount").alias("total_sum"),
+    )

@@ -68,3 +68,17 @@ def weather_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("prcp", "seq").alias("prcp_last"),
     )
     return out.where(F.col("records") >= 2)
+
+
+def weather_station_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 2025 date and reading, how far the stations' values lie apart, the main
+    station's value and the median of the others'."""
+    daily = weather_all_stations_daily(spark, data_dir)
+    values = daily.unpivot(["station", "date"], list(W.SANITIZED), "reading", "value").where(F.col("value").isNotNull())
+    main = F.col("station").eqNullSafe(F.lit(MAIN_STATION))
+    return values.groupBy("date", "reading").agg(
+        F.count(F.lit(1)).cast("int").alias("stations"),
+        (F.max("value") - F.min("value")).alias("spread"),
+        F.max(F.when(main, F.col("value"))).alias("main_value"),
+        F.median(F.when(~main, F.col("value"))).alias("others_median"),
+    )

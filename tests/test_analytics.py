@@ -91,6 +91,9 @@ MORE = [
     (A.weekday_zone_profile, R.WEEKDAY_PROFILE_SQL),
     (A.zone_day_demand_anomalies, R.DEMAND_ANOMALIES_SQL),
     (P.poi_coordinate_resolve, R.POI_COORDINATES_SQL),
+    (T.zone_month_revenue, R.ZONE_MONTH_REVENUE_SQL),
+    (A.od_borough_matrix, R.BOROUGH_FLOWS_SQL),
+    (W.weather_station_agreement, R.STATION_AGREEMENT_SQL),
 ]
 
 

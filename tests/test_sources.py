@@ -1,8 +1,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from citymesh.plans import ingest
 from citymesh.plans import master as MP
 from citymesh.session import fresh_dir
@@ -56,4 +54,3 @@ def test_weather_responses_keep_file_order(spark):
     assert [r.PRCP for r in rows] == ["1", "2", None]
     daily = {r.date: r for r in ingest.W.daily_weather(feed, "S", dt.date(2025, 1, 1), dt.date(2025, 12, 31)).collect()}
     assert daily[dt.date(2025, 1, 2)].prcp == 2.0 and daily[dt.date(2025, 1, 1)].rainy_day == 0
-    assert F is not None
