@@ -212,14 +212,16 @@ def _links(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
         F.count(F.lit(1)).alias("texts"),
         F.expr(f"cast(ceil(greatest(count(1) / {BLOCK_TEXTS}, sum(size(shingles)) / {BLOCK_SHINGLES})) as int)").alias("blocks"),
     )
-    texts = texts.join(size.where("texts > 1").drop("texts"), "family")
+    texts = texts.join(_small(checkpoint(size.where("texts > 1").drop("texts"))), "family")
     texts = texts.withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
     pairs = texts.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     )
+    # Dealt by pair of blocks: a plan already dealt by family would keep a large family in one task.
     schema = T.StructType([sets.schema["node"], T.StructField("root", sets.schema["node"].dataType), *_fields("links long")])
     return (
         pairs.select("family", "low", "high", "node", "copies", "shingles", "matches", "prefix", "block")
+        .repartition("family", "low", "high")
         .groupBy("family", "low", "high")
         .applyInArrow(lambda table: _compare(table, percent), schema)
     )
