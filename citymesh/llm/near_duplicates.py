@@ -9,8 +9,9 @@ reaches the threshold; groups are the connected components of these links.
    most texts before any full set leaves its task.
 3. The shingles of the remaining texts are ordered from rare to frequent.  A
    pair that links shares at least one shingle of both prefixes; prefixes
-   longer by ``m - 1`` share at least ``m``.  Each text takes the ``m`` for
-   which its estimated candidates are fewest.
+   longer by ``m - 1`` share at least ``m``, if a link takes that many common
+   shingles at all.  Each text takes the ``m`` for which its estimated
+   candidates are fewest.
 4. Texts connected by prefix shingles form families.  Each family is compared
    in pairs of bounded blocks: texts with enough common prefix shingles are
    verified on their full sets.  Only one row per text and block leaves a
@@ -183,10 +184,12 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("shared")
     )
     # Shingles without a partner come first in the order, so they use up the start of the prefix.
-    room = f"greatest(0, n - cast(ceil({percent} * n / 100) as int) - (n - size(shared)) + {{m}})"
+    overlap = f"cast(ceil({percent} * n / 100) as int)"
+    room = f"greatest(0, n - {overlap} - (n - size(shared)) + {{m}})"
     cost = "aggregate(slice(shared, 1, {room}), 0D, (a, x) -> a + x.df - 1) / {m} + {room}"
+    # A linked text may share no more than the overlap, so no higher m is offered; array_min skips the nulls.
     costs = ", ".join(
-        f"struct({cost.format(m=m, room=room.format(m=m))} as cost, {m} as matches, {room.format(m=m)} as length)"
+        f"if({m} <= {overlap}, struct({cost.format(m=m, room=room.format(m=m))} as cost, {m} as matches, {room.format(m=m)} as length), null)"
         for m in MATCHES
     )
     return (

@@ -41,6 +41,15 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == _expected(texts)
 
 
+def test_short_texts_with_frequent_shingles_link(spark):
+    texts = [
+        " ".join([*(f"{size}x{i}" for i in range(size - 1)), f"last{variant}"])
+        for size in range(5, 15) for variant in range(24)
+    ]
+    got = N.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == _expected(texts)
+
+
 def test_odd_rows_and_kept_documents(odd_docs):
     got = {(r.doc_id, r.component_id) for r in N.group_near_duplicates(odd_docs).collect()}
     assert got == {(1, 1), (2, 1), (3, 1), (None, 1), (4, 4), (5, 5), (6, 6), (7, 7), (8, 8), (9, 9)}
