@@ -88,20 +88,25 @@ def group_near_duplicates(
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """The documents without near duplicates: each group keeps the row with its smallest id.
 
-    All columns are kept.  Of several rows with the same id one stays, chosen
-    by no rule.  Rows with a null id stay.
+    All columns are kept.  Different texts with the same id are documents of
+    their own; of several rows with the same id and text one stays, chosen by
+    no rule.  Rows with a null id stay.
     """
-    groups = group_near_duplicates(docs, id_col, text_col, percent)
-    ids = checkpoint(groups.select(F.col(id_col).alias("_id"), (F.col("component_id") != F.col(id_col)).alias("_copy")))
+    key = docs[id_col]
+    several = docs.where(key.isNotNull()).groupBy(key.alias("_id")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    if not several.isEmpty():
+        key = F.when(key.isNotNull(), F.struct(key.alias("id"), F.xxhash64(docs[text_col]).alias("text")))
+    groups = group_near_duplicates(docs.select(key.alias("_id"), docs[text_col].alias("_text")), "_id", "_text", percent)
+    ids = checkpoint(groups.select("_id", (F.col("component_id") != F.col("_id")).alias("_copy")))
     copies = _small(ids.where("_copy").select("_id").distinct())
     repeated = ids.where("_id is not null").groupBy("_id").count().where("count > 1").select("_id")
-    kept = docs.join(copies, docs[id_col] == copies["_id"], "left_anti")
+    kept = docs.join(copies, key == copies["_id"], "left_anti")
     if repeated.isEmpty():
         return kept
     repeated = _small(repeated)
-    again = kept[id_col] == repeated["_id"]
+    again = key == repeated["_id"]
     return kept.join(repeated, again, "left_anti").union(
-        kept.join(repeated, again, "left_semi").dropDuplicates([id_col])
+        kept.join(repeated, again, "left_semi").dropDuplicates([id_col, text_col])
     )
 
 

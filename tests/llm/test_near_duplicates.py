@@ -57,3 +57,10 @@ def test_odd_rows_and_kept_documents(odd_docs):
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 9]
     assert N.group_near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id_are_kept(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, a), (1, b), (2, b + " more"), (3, a + " more"), (3, c), (4, "short"), (4, "short"), (5, None), (5, "")]
+    kept = N.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(1, a), (1, b), (3, c), (4, "short"), (5, None), (5, "")} and len(kept) == 6
