@@ -21,7 +21,12 @@ from pyspark.sql import types as T
 from citymesh.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object svg math audio video canvas datalist".split())
+UNSEEN = frozenset("head script style template noscript iframe object audio video canvas datalist".split())
+# Parts of formulas and drawings that describe or define something and aren't shown themselves.
+UNDRAWN = frozenset(
+    "annotation annotation-xml mphantom title desc metadata defs symbol marker mask pattern filter clippath "
+    "lineargradient radialgradient".split()
+)
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | frozenset(
     "html body div section article header footer nav main aside address form fieldset legend figcaption details "
@@ -96,6 +101,8 @@ class PageText(HTMLParser):
             # Lists and paragraphs inside an item follow it without a blank line.
             lines = 2 if tag in SPACED and not self.in_items else 1
             self.areas[-1].gap = max(self.areas[-1].gap, lines)
+        elif tag in ("svg", "mtd", "mfrac") or tag == "text" and self._nearest("svg"):
+            self.areas[-1].space = True
 
     def _nearest(self, *tags: str) -> Element | None:
         return next((e for e in reversed(self.open) if e.tag in tags), None)
@@ -110,9 +117,16 @@ class PageText(HTMLParser):
             or "hidden" in shown
             or bool(HIDING.search(shown.get("style") or ""))
             or (tag == "dialog" and "open" not in shown)
+            or (
+                (tag in UNDRAWN or shown.get("display") == "none" or shown.get("visibility") in ("hidden", "collapse"))
+                and self._nearest("svg", "math") is not None
+            )
         )
         if not hidden:
             self._break(tag)
+            # Labels with a place of their own, cells of a matrix and the two parts of a fraction don't run together.
+            if tag == "tspan" and "x" in shown or self.open and self.open[-1].tag == "mfrac":
+                self.areas[-1].space = True
             if tag == "br":
                 self.areas[-1].gap += 1
         if tag in VOID:

@@ -16,6 +16,17 @@ def test_layout():
     assert page_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_formulas_and_drawings_are_read():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>\\frac</annotation></semantics></math>"
+    assert page_text(f"<p>So {formula}.") == "So x= 1 2 ."
+    drawing = (
+        "<svg><title>t</title><desc>d</desc><defs><text>e</text></defs><style>f</style><path d='M0'/>"
+        "<text>Jan</text><text>Feb<tspan x='0'>2024</tspan></text><text display='none'>g</text></svg>"
+    )
+    assert page_text(f"<p>Sales{drawing}rose<p>again") == "Sales Jan Feb 2024 rose\n\nagain"
+    assert page_text("<desc>seen</desc>") == "seen"
+
+
 def test_extract_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (2, None, "old"), (2, "", None)], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "a"), (2, None), (2, "")]
