@@ -107,16 +107,21 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 200, rate: float = 0.1
     return SentenceModel(weights, float(w[-1]))
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", per_class: int = 2000, seed: int = 7) -> SentenceModel:
-    """Fit a model on at most ``per_class`` texts of each label, chosen by a hash.
-
-    Rows without a label or text are left out.  Without any row the model
-    knows no words and finds every text harmless.
+def train(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = 2000, seed: int = 7
+) -> SentenceModel:
+    """Fit a model on about ``per_class`` texts of each label, or all if there are fewer.
+
+    They are chosen by a hash of the ids in ``labels``; only their texts are
+    read from ``docs``.  Rows without a label or text are left out.  Without
+    any row the model knows no words and finds every text harmless.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where("text is not null and label in (0, 1)")
-    chance = F.xxhash64("text", F.lit(seed))
-    sample = [r for k in (0, 1) for r in rows.where(F.col("label") == k).orderBy(chance).limit(per_class).collect()]
+    known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).where("id is not null and label in (0, 1)")
+    counts = dict(known.groupBy("label").count().collect())
+    share = F.when(F.col("label") == 1, per_class / max(counts.get(1, 0), 1)).otherwise(per_class / max(counts.get(0, 0), 1))
+    chosen = known.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 30)) < share * (1 << 30))
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).where("text is not null")
+    sample = sorted(texts.join(F.broadcast(chosen), "id").select("id", "text", "label").collect())
     return fit([r["text"] for r in sample], [r["label"] for r in sample])
 
 
@@ -163,7 +168,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document by a model trained on the labels of four fifths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = train(docs.join(labels.where(~held_out()), "doc_id"))
+    model = train(docs, labels.where(~held_out()))
     return score(docs, model).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences",

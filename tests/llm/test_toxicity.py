@@ -18,7 +18,8 @@ def _texts(n, seed):
 
 def test_finds_unseen_toxic_texts_and_their_sentences(spark, odd_docs):
     schema = "doc_id long, text string, toxic int"
-    model = X.train(spark.createDataFrame(_texts(600, 1), schema))
+    known = spark.createDataFrame(_texts(600, 1), schema)
+    model = X.train(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
     rows = _texts(200, 2)
     got = {r.doc_id: r for r in X.score(spark.createDataFrame(rows, schema), model).collect()}
     assert sum((got[i].score >= 0.5) == toxic for i, _, toxic in rows) >= 195
@@ -32,5 +33,21 @@ def test_finds_unseen_toxic_texts_and_their_sentences(spark, odd_docs):
 
 
 def test_without_labels_nothing_is_toxic(spark, odd_docs):
-    model = X.train(odd_docs.selectExpr("text", "cast(null as int) toxic"))
-    assert max(r.score for r in X.score(odd_docs, model).collect()) < 0.5
+    labels = odd_docs.selectExpr("doc_id", "cast(null as int) toxic")
+    for model in (X.train(odd_docs, labels), X.train(odd_docs.limit(0), labels.limit(0))):
+        assert max(r.score for r in X.score(odd_docs, model).collect()) < 0.5
+    assert X.score(odd_docs.limit(0), model).count() == 0
+
+
+def test_score_is_the_noisy_or_of_its_sentences(spark):
+    schema = "doc_id long, text string, toxic int"
+    known = spark.createDataFrame(_texts(600, 1), schema)
+    model = X.train(known, known)
+    texts = {i: t for i, t, _ in _texts(40, 3)}
+    rows = [(i, t) for i, t in texts.items()] + [(1000 * (i + 1) + k, s) for i, t in texts.items() for k, s in enumerate(t.split(". "))]
+    got = {r.doc_id: r.score for r in X.score(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    for i, text in texts.items():
+        harmless = 1.0
+        for k in range(len(text.split(". "))):
+            harmless *= 1 - got[1000 * (i + 1) + k]
+        assert abs(got[i] - (1 - harmless)) < 1e-9
