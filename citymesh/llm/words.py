@@ -2,8 +2,10 @@
 
 Every byte gets a random 64-bit value, and a word's hash is the sum of its
 bytes' values times the powers of an odd number, so all words of a batch are
-hashed with a few array operations.  Letters A-Z count as a-z.  Two different
-words or shingles share a hash with a probability of about 2**-60.
+hashed with a few array operations.  Such sums are weak for long words of a
+certain pattern, so long words are hashed one by one.  Letters A-Z count as
+a-z.  Two different words or shingles share a hash with a probability of about
+2**-60.
 """
 
 from __future__ import annotations
@@ -13,10 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 ROOT = np.uint64(0x9E3779B97F4A7C15)
 STEP = np.uint64(0xD6E8FEB86659FD93)
 SLICE_BYTES = 1 << 20
+LONG_WORD = 128
 
 
 def _byte_values() -> np.ndarray:
@@ -93,6 +97,8 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         b, e = starts[k:to] - at, ends[k:to] - at
         out[k:to] = (sums[e] - sums[b]) * inverses[b]
         k = to
+    for k in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        out[k] = xxhash.xxh3_64_intdigest(data[starts[k] : ends[k]].tobytes().lower())
     return mix(out)
 
 

@@ -3,6 +3,7 @@ from tokenizers import Tokenizer
 
 from citymesh.llm import byte_bpe as B
 from citymesh.llm import token_files as F
+from citymesh.llm.near_duplicates import group_near_duplicates
 from citymesh.session import fresh_dir
 
 
@@ -38,3 +39,16 @@ def test_empty_tables(spark, odd_docs):
     folder = fresh_dir(spark, "test-tokens")
     F.write_token_files(odd_docs.limit(0), folder)
     assert F.read_token_files(spark, folder).count() == B.encode_texts(odd_docs.limit(0)).count() == 0
+
+
+def test_long_words_of_two_letters_stay_apart(spark):
+    # Two Thue-Morse words, on which polynomial hashes modulo a power of two collide.
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, one), (2, other)], "doc_id long, text string").coalesce(1)
+    tokenizer = Tokenizer.from_file(F.default_tokenizer())
+    folder = fresh_dir(spark, "test-tokens")
+    F.write_token_files(docs, folder, by_word=True)
+    got = {r.doc_id: _ids(r.ids) for r in F.read_token_files(spark, folder).collect()}
+    assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in ((1, one), (2, other))}
+    assert {r.component_id for r in group_near_duplicates(docs).collect()} == {1, 2}
