@@ -7,7 +7,8 @@ once; hits are mapped back to words and to offsets in the original text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from math import ceil
 
 import ahocorasick
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from citymesh.llm.words import find_words, text_bytes
 from citymesh.session import checkpoint
@@ -24,12 +26,14 @@ from citymesh.sources.tables import read_table
 # Benchmark text that one automaton may hold; a larger benchmark is scanned for part by part.
 AUTOMATON_BYTES = 16 << 20
 ROWS_AT_ONCE = 500
+WIDTH = 13
 
 # Bytes that are no part of a word: ASCII other than digits and letters.
 GAPS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 NORMAL = bytes(0x20 if GAPS[b] else b for b in range(256)).lower()
 
-FOUND = "array<struct<item: string, first: int, last: int>>"
+# The occurrences of earlier parts of a benchmark: ranges of word numbers and item ids.
+EARLIER = "ranges array<struct<first: int, last: int>>, items array<string>"
 
 
 def _windows(text: str, width: int) -> list[str]:
@@ -39,9 +43,10 @@ def _windows(text: str, width: int) -> list[str]:
     return [f" {' '.join(words[i : i + width])} " for i in range(max(1, len(words) - width + 1))] if words else []
 
 
-def _automaton(items: list[tuple[str, str]], width: int) -> ahocorasick.Automaton | None:
-    """Maps each window to its number of words and the ids of the items that have it."""
-    windows: dict[str, set[str]] = {}
+@lru_cache(maxsize=1)
+def _automaton(items: tuple[tuple[str | None, str], ...], width: int) -> ahocorasick.Automaton | None:
+    """Maps each window to its number of words and the ids of the items that have it; kept for a worker's later tasks."""
+    windows: dict[str, set[str | None]] = {}
     for item, text in items:
         for window in _windows(text, width):
             windows.setdefault(window, set()).add(item)
@@ -49,75 +54,71 @@ def _automaton(items: list[tuple[str, str]], width: int) -> ahocorasick.Automato
         return None
     automaton = ahocorasick.Automaton()
     for window, ids in windows.items():
-        automaton.add_word(window, (window.count(" ") - 1, sorted(ids)))
+        automaton.add_word(window, (window.count(" ") - 1, frozenset(ids) - {None}))
     automaton.make_automaton()
     return automaton
 
 
-def _scan(docs: DataFrame, items: list[tuple[str, str]], width: int) -> DataFrame:
-    """Append this part of the benchmark's occurrences, as ranges of word numbers, to ``found``."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+def _occurrences(text: str, automaton: ahocorasick.Automaton | None) -> tuple[np.ndarray, set[str]]:
+    """Which words of the text lie in occurrences, and the ids of the items that occur."""
+    words = text.encode().translate(NORMAL).split()
+    hit, items = np.zeros(len(words), bool), set()
+    line = f" {b' '.join(words).decode('latin-1')} "
+    found = list(automaton.iter(line)) if words and automaton else []
+    if found:
+        spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
+        for end, (_, (n, ids)) in zip(np.searchsorted(spaces, [end for end, _ in found]), found):
+            hit[end - n : end] = True
+            items |= ids
+    return hit, items
+
+
+def _ranges(hit: np.ndarray) -> np.ndarray:
+    """(first, end) of each run of hit words."""
+    return np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _scan(docs: DataFrame, items: list[tuple[str | None, str]], width: int, text_of: Callable[[pa.RecordBatch], pa.Array], last: bool) -> DataFrame:
+    """Search one part of the benchmark; the last part's scan also sums up what all parts found."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(items))
+    earlier = "ranges" in docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(shared.value, width)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                found = part["found"].to_pylist()
-                counts = []
-                for i, text in enumerate(part["text"]):
-                    words = (text.as_py() or "").encode().translate(NORMAL).split()
-                    counts.append(len(words))
-                    if not words or automaton is None:
-                        continue
-                    line = f" {b' '.join(words).decode('latin-1')} "
-                    hits = list(automaton.iter(line))
-                    if hits:
-                        spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
-                        last = np.searchsorted(spaces, [end for end, _ in hits]) - 1
-                        found[i] += [
-                            {"item": item, "first": int(e) - n + 1, "last": int(e)}
-                            for e, (_, (n, ids)) in zip(last, hits)
-                            for item in ids
-                        ]
-                columns = [part["id"], part["text"], pa.array(counts, pa.int64()), pa.array(found, found_type)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "text", "n_words", "found"])
-
-    found_type = pa.list_(pa.struct([("item", pa.string()), ("first", pa.int32()), ("last", pa.int32())]))
-    schema = T.StructType([*docs.select("id", "text").schema, *T.StructType.fromDDL(f"n_words long, found {FOUND}")])
-    return docs.select("id", "text", "found").mapInArrow(run, schema)
-
-
-def _summed(docs: DataFrame) -> DataFrame:
-    """(id, n_words, n_hit, items, spans) from the occurrences of each text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_hit, items, spans = [], [], []
-            for text, n, found in zip(batch["text"], batch["n_words"], batch["found"].to_pylist()):
-                hit = np.zeros(n.as_py() + 2, bool)
-                for f in found:
-                    hit[f["first"] + 1 : f["last"] + 2] = True
-                n_hit.append(int(hit.sum()))
-                items.append(sorted({f["item"] for f in found if f["item"] is not None}))
-                spans.append(_spans(text.as_py(), hit) if found else [])
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["n_words"], pa.array(n_hit, pa.int64()), pa.array(items, pa.list_(pa.string())),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                ["id", "n_words", "n_hit", "items", "spans"],
-            )
-
-    schema = T.StructType.fromDDL("n_words long, n_hit long, items array<string>, spans array<struct<start: int, end: int>>")
-    return docs.mapInArrow(run, T.StructType([docs.schema["id"], *schema]))
-
-
-def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
-    """Character ranges of the original text covered by runs of hit words."""
+                texts = text_of(part)
+                results = []
+                for i, text in enumerate(texts):
+                    text = text.as_py() or ""
+                    hit, ids = _occurrences(text, automaton)
+                    if earlier:
+                        for r in part["ranges"][i].as_py():
+                            hit[r["first"] : r["last"]] = True
+                        ids = ids.union(part["items"][i].as_py())
+                    ranges = _ranges(hit)
+                    if last:
+                        results.append((len(hit), int(hit.sum()), sorted(ids), _spans(text, ranges) if len(ranges) else []))
+                    else:
+                        results.append(([{"first": a, "last": b} for a, b in ranges.tolist()], sorted(ids)))
+                kept = [part[name] for name in passed]
+                columns = [pa.array(c, t) for c, t in zip(zip(*results), types)]
+                yield pa.RecordBatch.from_arrays([*kept, *columns], schema.names)
+
+    passed = ["id"] if last else [c for c in docs.columns if c not in ("ranges", "items")]
+    added = T.StructType.fromDDL("n_words long, n_hit long, items array<string>, spans array<struct<start: int, end: int>>" if last else EARLIER)
+    types = [f.type for f in to_arrow_schema(added)]
+    schema = T.StructType([*docs.select(*passed).schema, *added])
+    return docs.mapInArrow(run, schema)
+
+
+def _spans(text: str, ranges: np.ndarray) -> list[dict[str, int]]:
+    """Character ranges of the original text covered by ranges of words."""
     data, rows = text_bytes(pa.array([text]))
     starts, ends = find_words(data, rows, GAPS)
-    edges = np.flatnonzero(hit[1:] != hit[:-1]).reshape(-1, 2)
     characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-    return [{"start": int(characters[starts[a]]), "end": int(characters[ends[b - 1]])} for a, b in edges]
+    return [{"start": int(characters[starts[a]]), "end": int(characters[ends[b - 1]])} for a, b in ranges]
 
 
 def find_benchmark_text(
@@ -127,7 +128,7 @@ def find_benchmark_text(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
-    width: int = 13,
+    width: int = WIDTH,
     automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """Where benchmark items occur in each text: (id, n_words, n_hit, items, spans).
@@ -141,18 +142,20 @@ def find_benchmark_text(
     hits but isn't listed.  A null or empty text has no words.  Repeated rows
     each get a row; other columns are ignored.
     """
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    items = benchmark.select(benchmark[item_col].cast("string").alias("item"), benchmark[item_text_col].alias("text"))
+    return _find(rows, items, lambda part: part["text"], width, automaton_bytes).withColumnRenamed("id", id_col)
+
+
+def _find(rows: DataFrame, items: DataFrame, text_of: Callable[[pa.RecordBatch], pa.Array], width: int, automaton_bytes: int) -> DataFrame:
+    """Scan the rows for one part of the benchmark after the other; only one automaton is in a task's memory at a time."""
     items = items.where("text is not null")
     parts = max(1, ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / automaton_bytes))
-    found = docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.expr(f"cast(array() as {FOUND})").alias("found")
-    )
     for part in range(parts):
-        # Only one automaton is in a task's memory at a time.
-        found = checkpoint(found) if part else found
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).distinct().collect()
-        found = _scan(found, [(r["item"], r["text"]) for r in rows], width)
-    return _summed(found).withColumnRenamed("id", id_col)
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).distinct().collect()
+        rows = _scan(rows, [(r["item"], r["text"]) for r in own], width, text_of, last=part == parts - 1)
+        rows = rows if part == parts - 1 else checkpoint(rows)
+    return rows
 
 
 def is_contaminated() -> Column:
@@ -163,10 +166,13 @@ def is_contaminated() -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows whose text isn't contaminated, with all their columns.
 
-    The row itself travels as the id of the scan, so repeated and null ids do no harm.
+    The row itself travels as the id of the scan, which reads the text from it.
+    So repeated and null ids do no harm, and each text goes to Python once.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return find_benchmark_text(rows, benchmark, id_col="row").where(~is_contaminated()).select("row.*")
+    place = docs.columns.index(text_col)
+    items = benchmark.select(benchmark["item_id"].cast("string").alias("item"), benchmark["text"].alias("text"))
+    found = _find(docs.select(F.struct("*").alias("id")), items, lambda part: part["id"].field(place), WIDTH, AUTOMATON_BYTES)
+    return found.where(~is_contaminated()).select("id.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,3 +44,13 @@ def test_odd_rows(spark, odd_docs):
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count() - 2
     assert D.drop_contaminated(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
     assert D.drop_contaminated(odd_docs.limit(0), benchmark).count() == 0
+
+
+def test_a_benchmark_in_several_parts_drops_the_same_rows(spark, monkeypatch):
+    # Made-up items and texts; each automaton holds only a few of the items.
+    items = spark.createDataFrame([(i, " ".join(f"i{i}w{k}" for k in range(15))) for i in range(30)], "item_id long, text string")
+    texts = [(i, " ".join(f"i{i % 40}w{k}" for k in range(2, 15)) + " more words", f"t{i}") for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, id string")
+    whole = sorted(D.drop_contaminated(docs, items).collect())
+    monkeypatch.setattr(D, "AUTOMATON_BYTES", 500)
+    assert sorted(D.drop_contaminated(docs, items).collect()) == whole == [t for t in texts if t[0] % 40 >= 30]
