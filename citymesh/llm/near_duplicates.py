@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citymesh.llm.words import shingle_sets
+from citymesh.llm.words import shingle_sets, slices
 from citymesh.operators.graph import connected_components
 from citymesh.session import checkpoint
 from citymesh.sources.tables import read_table
@@ -43,7 +43,7 @@ BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 1 << 18
 # Shingles whose hash lies in the lowest three of eight parts are counted first.
 COUNTED_PARTS = 3
-ROWS_AT_ONCE = 1000
+BYTES_AT_ONCE = 2 << 20
 
 
 def group_near_duplicates(
@@ -121,10 +121,8 @@ def _small(ids: DataFrame) -> DataFrame:
 
 
 def _batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(at, ROWS_AT_ONCE)
-            yield part.column(0), shingle_sets(part.column(1), words)
+    for part in slices(batches, "text", BYTES_AT_ONCE):
+        yield part["id"], shingle_sets(part["text"], words)
 
 
 def _lists(sets: list[np.ndarray]) -> pa.Array:
