@@ -6,6 +6,9 @@ For each length, merging every position with the next ones gives the phrases,
 which Spark groups and counts.  The next relation keeps only the stretches in
 which every phrase of this length is frequent; nothing else can be part of a
 longer frequent phrase.
+
+Most phrases are rare, so they are first counted by a short hash.  Texts of
+phrases are grouped only where the count of their hash is high enough.
 """
 
 from __future__ import annotations
@@ -18,37 +21,45 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citymesh.llm.words import slices
+from citymesh.llm.words import STEP, mix, slices
 from citymesh.session import checkpoint, fresh_dir
 from citymesh.sources.tables import read_table
 
 # Bytes that end a piece become line breaks.  This byte occurs in no UTF-8 text and marks them among the words.
 PIECES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 BREAK = b"\xff"
-SLICE_BYTES = 8 << 20
-# Frequent phrases are looked up by a hash in a bitmap of this many bits (16 MB), however many there are.
+SLICE_BYTES = 2 << 20
+# Hashes of 40 bits stay apart well enough for the phrases of 100 TB.
+HASH_SHIFT = 24
+# Frequent hashes are looked up in a bitmap of this many bits (16 MB), however many there are.
 # A phrase kept by a false match does no harm, as its own count is exact.
 BITS = 1 << 27
 
 
-def _words(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, int]:
-    """All words of the texts in order, each piece behind a BREAK, with a number per distinct word; BREAK is 0."""
+def _words(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, pa.Array]:
+    """All words of the texts in order, each piece behind a BREAK, as numbers of a list of distinct words; BREAK is 0."""
     lines = "\n".join(t or "" for t in texts).encode().lower().translate(PIECES)
     words = [BREAK, *lines.replace(b"\n", b" " + BREAK + b" ").split(), BREAK]
     codes = pa.array(words, pa.large_binary()).dictionary_encode()
-    return words, codes.indices.to_numpy().astype(np.int64), len(codes.dictionary)
+    return words, codes.indices.to_numpy().astype(np.int64), codes.dictionary
 
 
-def _phrases(codes: np.ndarray, distinct: int, width: int) -> tuple[np.ndarray, ...]:
-    """Positions where a phrase of ``width`` words starts, the phrase of each and the first position of each phrase."""
+def _starts(codes: np.ndarray, width: int) -> np.ndarray:
+    """Positions from which ``width`` words lie in one piece."""
     whole = codes[: max(len(codes) - width + 1, 0)] != 0
     for k in range(1, width):
         whole &= codes[k : k + len(whole)] != 0
-    at = np.flatnonzero(whole)
-    phrase, first = codes[at], at
-    for k in range(width):
-        _, first, phrase = np.unique(phrase * distinct + codes[at + k] if k else phrase, return_index=True, return_inverse=True)
-    return at, phrase, at[first]
+    return np.flatnonzero(whole)
+
+
+def _hashes(lang: str, codes: np.ndarray, distinct: pa.Array, at: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the phrase at each position."""
+    start = lang.encode() + b"\n"
+    each = np.array([xxhash.xxh64_intdigest(start + w, 42) for w in distinct.to_pylist()], np.uint64)
+    out = each[codes[at]]
+    for k in range(1, width):
+        out = mix(out * STEP + each[codes[at + k]])
+    return (out >> np.uint64(HASH_SHIFT)).astype(np.int64)
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str | None]]]:
@@ -65,20 +76,36 @@ def _counts(pieces: DataFrame, width: int, least: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _by_language(batches):
             words, codes, distinct = _words(texts)
-            at, phrase, first = _phrases(codes, distinct, width)
-            names = [b"", *(b" ".join(words[i : i + width]) for i in first.tolist())]
+            at = _starts(codes, width)
+            phrase, first = codes[at], at
+            for k in range(width):
+                both = phrase * len(distinct) + codes[at + k] if k else phrase
+                _, first, phrase = np.unique(both, return_index=True, return_inverse=True)
+            names = [b"", *(b" ".join(words[i : i + width]) for i in at[first].tolist())]
             n = np.append(len(at), np.bincount(phrase, minlength=len(first)))
-            columns = [pa.array([lang], pa.string()).take(pa.array(np.zeros(len(n), np.int32))), pa.array(names, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())]
+            columns = [pa.array([lang] * len(n), pa.string()), pa.array(names, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
     found = pieces.mapInArrow(run, "lang string, phrase string, n long")
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """A bit for the hash of every phrase; the result has the same size for any number of phrases."""
-    bit = F.pmod(F.xxhash64(F.concat_ws("\n", "lang", "phrase")), F.lit(BITS)) + 1
-    parts = phrases.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+def _frequent_hashes(pieces: DataFrame, width: int, least: int) -> DataFrame:
+    """The hashes under which phrases of ``width`` words occur ``least`` times."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _by_language(batches):
+            _, codes, distinct = _words(texts)
+            hashes, n = np.unique(_hashes(lang, codes, distinct, _starts(codes, width), width), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(n)], ["hash", "n"])
+
+    return pieces.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bit for every hash; the result has the same size for any number of them."""
+    bit = F.col("hash") % BITS + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     out = np.zeros(BITS // 8, np.uint8)
     for row in parts.collect():
         size = len(row["bits"])
@@ -86,23 +113,19 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
     return out
 
 
-def _frequent_stretches(pieces: DataFrame, width: int, frequent: DataFrame) -> DataFrame:
-    """The stretches of more than ``width`` words in which every phrase of ``width`` words is frequent."""
-    shared = pieces.sparkSession.sparkContext.broadcast(_bitmap(frequent))
+def _frequent_stretches(pieces: DataFrame, width: int, hashes: DataFrame) -> DataFrame:
+    """The stretches in which every phrase of ``width`` words is frequent, as pieces; each such phrase is in one."""
+    shared = pieces.sparkSession.sparkContext.broadcast(_bitmap(hashes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for lang, texts in _by_language(batches):
             words, codes, distinct = _words(texts)
-            at, phrase, first = _phrases(codes, distinct, width)
-            start = lang.encode() + b"\n"
-            hashes = [xxhash.xxh64_intdigest(start + b" ".join(words[i : i + width]), 42) for i in first.tolist()]
-            bit = (np.array(hashes, np.uint64) % np.uint64(BITS)).astype(np.int64)
-            known = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+            at = _starts(codes, width)
+            bit = _hashes(lang, codes, distinct, at, width) % BITS
             good = np.zeros(len(codes) + 1, bool)
-            good[at] = known[phrase]
+            good[at] = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
             edges = np.flatnonzero(np.diff(good, prepend=False)).reshape(-1, 2)
-            edges = edges[edges[:, 1] - edges[:, 0] > 1]
             lines = b"\n".join([b" ".join(words[a : b + width - 1]) for a, b in edges.tolist()])
             yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([lines.decode()])], ["lang", "text"])
 
@@ -120,18 +143,20 @@ def frequent_phrases(
     spark = docs.sparkSession
     folder = fresh_dir(spark, "phrases")
     pieces = docs.select(F.coalesce(docs[lang_col].cast("string"), F.lit("und")).alias("lang"), docs[text_col].alias("text"))
-    levels = []
+    counts = checkpoint(_counts(pieces, 1, least))
+    out = counts.select("lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(1).alias("words"), "n")
+    hashes = counts.where("phrase <> ''").select(
+        F.shiftrightunsigned(F.xxhash64(F.concat_ws("\n", "lang", "phrase")), HASH_SHIFT).alias("hash")
+    )
     for width in range(1, longest + 1):
-        counts = checkpoint(_counts(pieces, width, least))
-        frequent = counts.where("phrase <> ''").withColumn("words", F.lit(width))
-        levels += [frequent] if levels else [counts.where("phrase = ''").withColumn("words", F.lit(0)), frequent]
-        if width < longest:
-            _frequent_stretches(pieces, width, frequent).write.parquet(f"{folder}/{width + 1}")
-            pieces = spark.read.parquet(f"{folder}/{width + 1}")
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out.select("lang", "phrase", "words", "n")
+        if width > 1:
+            hashes = checkpoint(_frequent_hashes(pieces, width, least))
+        _frequent_stretches(pieces, width, hashes).write.parquet(f"{folder}/{width}")
+        pieces = spark.read.parquet(f"{folder}/{width}")
+        if width > 1:
+            counts = checkpoint(_counts(pieces, width, least).where("phrase <> ''"))
+            out = out.union(counts.select("lang", "phrase", F.lit(width).alias("words"), "n"))
+    return out
 
 
 def _first_words(phrase: str, n: str) -> Column:
