@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("--poi-file", required=True)
     m.add_argument("--weather-file", required=True)
     m.add_argument("--output-file", required=True)
+    m.add_argument("--drop-empty", action="store_true", help="leave out measures and categories without data")
     return p
 
 
@@ -86,7 +87,7 @@ def main(argv=None) -> None:
             heavy_rain=args.heavy_rain, pleasant_min=args.pleasant_min, pleasant_max=args.pleasant_max,
         )
     else:
-        jobs.master_job(spark, args.tlc_files, args.poi_file, args.weather_file, args.output_file)
+        jobs.master_job(spark, args.tlc_files, args.poi_file, args.weather_file, args.output_file, args.drop_empty)
 
 
 if __name__ == "__main__":

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from citymesh.constants import FACT_METRICS, MODES_SORTED
+from citymesh.constants import CATEGORIES, FACT_METRICS, MODES_SORTED
 from citymesh.functions.numeric import strict_date, to_whole_number
 from citymesh.operators.features import FEATURE_COLUMNS
 from citymesh.operators.weather import DAILY_COLUMNS
@@ -117,3 +118,29 @@ def conform_facts(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
+def columns_with_data(master: DataFrame, features: DataFrame) -> list[str]:
+    """The master's columns without the measures that a mode never has and the categories without any POI.
+
+    Categories are judged by the zone features, so zones without trips count too.
+    """
+    measures = [c for c in WIDE_FACT_COLUMNS if c in master.columns]
+    counts = [f"poi_count_{c}" for c in CATEGORIES if f"poi_count_{c}" in features.columns]
+    known = master.agg(*[F.count(c).alias(c) for c in measures]).first().asDict()
+    known |= features.agg(*[F.sum(F.col(c).cast("bigint")).alias(c) for c in counts]).first().asDict()
+    return [c for c in master.columns if known.get(c, 1)]
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: position from 1, rows, nulls and, for numbers, the smallest and largest value; in one pass."""
+    parts, rows = [F.count(F.lit(1)).alias("rows")], []
+    for i, f in enumerate(df.schema.fields):
+        value = F.col(f"`{f.name}`")
+        number = value.cast("double") if isinstance(f.dataType, T.NumericType) else F.lit(None).cast("double")
+        parts.append(F.struct(F.count(value).alias("n"), F.min(number).alias("low"), F.max(number).alias("high")).alias(f"c{i}"))
+        rows.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"), F.col("rows").alias("row_count"),
+                (F.col("rows") - F.col(f"c{i}.n")).alias("null_rows"), F.col(f"c{i}.low").alias("min_value"), F.col(f"c{i}.high").alias("max_value"),
+            )
+        )
+    return df.agg(*parts).select(F.inline(F.array(*rows)))

@@ -15,11 +15,8 @@ from citymesh.functions.text import display_name, normalize_name
 
 
 def _find(columns: Sequence[str], *names: str) -> str | None:
-    lower = {c.lower(): c for c in reversed(columns)}
-    for n in names:
-        if n.lower() in lower:
-            return lower[n.lower()]
-    return None
+    """The first column with one of the names, in any case."""
+    return next((c for c in columns if c.lower() in names), None)
 
 
 def resolve_coordinates(

@@ -62,9 +62,6 @@ def approx_duration_quantiles_by_mode(spark: SparkSession, data_dir: str) -> Dat
     return out.select("trip_mode", "trips", *[F.col("_q")[i].alias(n) for i, n in enumerate(("q50", "q90", "q99"))])
 
 
-SAMPLE_COLUMNS = HARMONIZED_COLUMNS[:10]
-
-
 def stratified_sample(clean: DataFrame, fraction: float, seed: int, identity: list[str]) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
@@ -91,7 +88,7 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float =
         h = h.unionByName(f)
     c = T.clean_trips(h)
     s = stratified_sample(c, fraction, seed, ["trip_mode", "_file", "_row"])
-    return s.select(*SAMPLE_COLUMNS)
+    return s.select(*HARMONIZED_COLUMNS)
 
 
 def stratum_counts(sample: DataFrame) -> DataFrame:

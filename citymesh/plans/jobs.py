@@ -27,7 +27,9 @@ from citymesh.operators import spatial as S
 from citymesh.operators import trips as T
 from citymesh.operators import weather as W
 from citymesh.operators import zones as Z
+from citymesh.operators.master import columns_with_data
 from citymesh.plans.ingest import master_from_files
+from citymesh.session import checkpoint
 from citymesh.sources import files
 from citymesh.sources.geojson import zone_layer_from_geojson
 from citymesh.sources.poi_csv import read_poi_csv
@@ -63,7 +65,9 @@ def trip_facts_job(
         log.warning("no trip files found for %s in %s", list(modes), raw_dir)
         return None
     trips = T.clean_trips(scan.trips, year) if clean else scan.trips
-    write_facts_per_mode(T.zone_date_facts(trips), out_dir, year, modes)
+    delivered = {r.trip_mode for r in scan.report.where("file_present").select("trip_mode").distinct().collect()}
+    # A mode without any file keeps its earlier facts.
+    write_facts_per_mode(T.zone_date_facts(trips), out_dir, year, [m for m in modes if m in delivered])
     if clean:
         audit = T.cleaning_audit(scan.trips, year)
         for r in audit.collect():
@@ -129,7 +133,16 @@ def weather_job(
     files.write_by_suffix(daily, output_file, default_format="csv")
 
 
-def master_job(spark: SparkSession, tlc_files: Sequence[str], poi_file: str, weather_file: str, output_file: str) -> None:
-    """Facts files (any number, stacked in order) + features + weather -> the master table."""
+def master_job(
+    spark: SparkSession, tlc_files: Sequence[str], poi_file: str, weather_file: str, output_file: str, drop_empty: bool = False
+) -> None:
+    """Facts files (any number, stacked in order) + features + weather -> the master table.
+
+    ``drop_empty`` leaves out the measures that a mode never has and the
+    categories without any POI.
+    """
     m = master_from_files(spark, tlc_files, poi_file, weather_file)
+    if drop_empty:
+        m = checkpoint(m)
+        m = m.select(*columns_with_data(m, files.read_by_suffix(spark, poi_file)))
     files.write_by_suffix(m.orderBy("date", "taxi_zone_id"), output_file)

@@ -80,3 +80,15 @@ def master_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     m = zone_date_master(spark, data_dir)
     from_csv, _ = round_trip(spark, m, fresh_dir(spark, "master-round-trip"), master_schema())
     return from_csv
+
+
+def master_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master written without measures and categories that hold no data, and a profile of each column left."""
+    features = checkpoint(poi_zone_features(spark, data_dir))
+    m = M.join_dimensions(
+        M.wide_facts_from_trips(clean_trip_rows(spark, data_dir)), features, daily_weather_unsorted(spark, data_dir), zone_row_bound(spark, data_dir), DAYS
+    )
+    m = checkpoint(m)
+    path = f"{fresh_dir(spark, 'master')}/zone_date_master.parquet"
+    m.select(*M.columns_with_data(m, features)).write.parquet(path)
+    return M.column_profile(spark.read.parquet(path))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from citymesh.functions.numeric import strip_ws
 from citymesh.operators import features as FT
+from citymesh.operators import nearest as N
 from citymesh.operators import poi as P
 from citymesh.operators import spatial as S
 from citymesh.operators import zones as Z
 
-from citymesh.session import broadcast_if_bounded
+from citymesh.session import broadcast_if_bounded, checkpoint
 from citymesh.sources.tables import read_table
 
 POI_OPTIONS = dict(point_col="the_geom")
@@ -121,3 +122,27 @@ def poi_borough_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("pois"), F.count_if(F.coalesce(same, F.lit(False))).alias("same_borough")
     )
     return out.withColumn("share", F.col("same_borough") / F.col("pois"))
+
+
+def attraction_nearest_transport_hub(spark: SparkSession, data_dir: str, cell: float | None = None) -> DataFrame:
+    """For every cultural or park attraction, the nearest transport hub and its distance in whole feet."""
+    places = P.reproject(deduplicated_pois(spark, data_dir)).select(
+        F.col("place_id").alias("id"), F.col("x_ft").alias("x"), F.col("y_ft").alias("y"), "poi_category"
+    )
+    places = checkpoint(places.where(F.col("poi_category").isin("culture_attraction", "park_recreation", "transport_hub")))
+    attractions = places.where("poi_category <> 'transport_hub'")
+    found = N.nearest(attractions, places.where("poi_category = 'transport_hub'"), cell)
+    return attractions.join(found, "id").select(
+        F.col("id").alias("place_id"), "poi_category", F.col("target_id").alias("hub_place_id"),
+        F.round("distance").cast("bigint").alias("distance_feet"),
+    )
+
+
+def poi_entity_resolution(spark: SparkSession, data_dir: str, feet: float = 50.0) -> DataFrame:
+    """Catalogue entries of one name within 50 feet of each other, or of a chain of such entries, as one entity."""
+    places = P.reproject(deduplicated_pois(spark, data_dir)).select(
+        F.col("place_id").alias("id"), strip_ws(F.col("feature_name_norm")).alias("name"), F.col("x_ft").alias("x"), F.col("y_ft").alias("y")
+    )
+    found = checkpoint(N.together(checkpoint(places), feet))
+    sizes = found.groupBy("entity_id").agg(F.count(F.lit(1)).alias("entity_size"))
+    return found.join(sizes, "entity_id").select(F.col("id").alias("place_id"), "entity_id", "entity_size")

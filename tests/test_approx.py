@@ -63,3 +63,12 @@ def test_sample_of_a_copied_folder_is_the_same(spark, data_root, tmp_path):
     for name in TRIP_TABLES.values():
         shutil.copyfile(f"{source}/{name}.parquet", f"{copy}/{name}.parquet")
     assert rows_of_spark(X.stratified_trip_sample(spark, source)) == rows_of_spark(X.stratified_trip_sample(spark, copy))
+
+
+def test_sample_has_all_columns_of_the_clean_trips(spark, data_root):
+    sample = X.stratified_trip_sample(spark, f"{data_root}/sf0.001")
+    assert sample.columns == [
+        "trip_mode", "file_month", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "date",
+        "trip_distance", "fare_amount", "total_amount", "passenger_count", "trip_time", "base_passenger_fare", "tolls", "tips",
+        "driver_pay", "congestion_surcharge", "cbd_congestion_fee",
+    ]

@@ -105,3 +105,20 @@ def test_weather_job_reads_feed_responses(spark):
     jobs.weather_job(spark, f"{out}/responses", f"{out}/w.parquet", "S1", heavy_rain=0.4, pleasant_min=59, pleasant_max=77)
     (day,) = spark.read.parquet(f"{out}/w.parquet").collect()
     assert (day.temp_avg, day.heavy_rain_day, day.pleasant_temp_day) == (65.0, 1, 1)
+
+
+def test_a_mode_without_files_keeps_its_facts(spark, tmp_path):
+    raw, out = f"{tmp_path}/raw", f"{tmp_path}/facts"
+    # Made-up trips of one mode each; the second delivery has no green file and only junk in the yellow one.
+    day = "timestamp_ntz'2025-03-01 10:00:00'"
+    yellow = spark.sql(f"select {day} tpep_pickup_datetime, {day} + interval 5 minutes tpep_dropoff_datetime, 5 PULocationID, 6 DOLocationID, 1D trip_distance, 9D fare_amount, 9D total_amount")
+    green = yellow.withColumnsRenamed({"tpep_pickup_datetime": "lpep_pickup_datetime", "tpep_dropoff_datetime": "lpep_dropoff_datetime"})
+    yellow.write.parquet(f"{raw}/1/yellow_tripdata_2025-03.parquet")
+    green.write.parquet(f"{raw}/1/green_tripdata_2025-03.parquet")
+    yellow.withColumn("PULocationID", F.lit(999)).write.parquet(f"{raw}/2/yellow_tripdata_2025-03.parquet")
+    tables = [f"{out}/{m}_zone_date_2025.parquet" for m in ("yellow", "green")]
+    counts = []
+    for delivery in (1, 2):
+        jobs.trip_facts_job(spark, f"{raw}/{delivery}", out, ["yellow", "green"])
+        counts.append([spark.read.parquet(t).count() for t in tables])
+    assert counts == [[1, 1], [0, 1]]

@@ -99,3 +99,11 @@ def test_dedup_keeps_smallest_id_with_its_own_values(spark):
     out = {r.place_id: r for r in PO.prepared_pois(df, point_col="the_geom").collect()}
     assert set(out) == {3, 8}
     assert out[3].poi_category == "park_recreation" and out[3].longitude == -73.90000001
+
+
+def test_the_first_coordinate_column_counts(spark):
+    from citymesh.operators.poi import resolve_coordinates
+
+    row = spark.sql("select 40.7D lat, 1D latitude, -74.0D lng, 2D lon").transform(resolve_coordinates)
+    # The result's own names replace columns of the same name.
+    assert tuple(row.select("latitude", "longitude").first()) == (40.7, -74.0)
