@@ -1,4 +1,4 @@
-"""Streaming trip jobs: clean facts, hourly pickups, dedup, alerts, split and master upserts.
+"""Streaming trip jobs: clean facts, hourly pickups, dedup, alerts, split and master.
 
 Trips of the four feeds arrive as Parquet files in one landing folder per
 mode.  Each mode is read as its own file stream with the feed's schema,
@@ -20,7 +20,7 @@ from citymesh.functions.clock import as_event_time, as_wall_clock
 from citymesh.functions.numeric import month_text
 from citymesh.operators import master as M
 from citymesh.operators import trips as TR
-from citymesh.streaming.sinks import append_batch, upsert
+from citymesh.streaming.sinks import append_batch, read_newest
 
 FACT_KEYS = ["date", "taxi_zone_id", "trip_mode"]
 
@@ -49,18 +49,18 @@ def facts_stream(harmonized: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
 
 
 def publish_facts(harmonized: DataFrame, table: str, checkpoint: str, year: int = TARGET_YEAR) -> None:
-    """Run the clean facts stream to the end of the available input, upserting changed rows."""
+    """Run the clean facts stream to the end of the available input, adding the changed rows of each batch."""
     agg = facts_stream(harmonized, year)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("month", month_text(F.col("date"))), table, FACT_KEYS, ["trip_mode", "month"])
+        append_batch(batch.withColumn("month", month_text(F.col("date"))), table, batch_id, ["month"])
 
     _run(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
 def read_facts(spark: SparkSession, table: str) -> DataFrame:
-    cols = ["date", "taxi_zone_id", "trip_mode", "trips_pickup", *MEAN_MEASURES]
-    return spark.read.parquet(table).select(*cols)
+    """The current facts of a table that ``publish_facts`` or ``publish_master`` keeps."""
+    return read_newest(spark, table, FACT_KEYS).select("date", "taxi_zone_id", "trip_mode", "trips_pickup", *MEAN_MEASURES)
 
 
 def publish_hourly_pickups(harmonized: DataFrame, table: str, checkpoint: str, year: int = TARGET_YEAR) -> None:
@@ -72,11 +72,16 @@ def publish_hourly_pickups(harmonized: DataFrame, table: str, checkpoint: str, y
     out = agg.select("taxi_zone_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("month", month_text(F.col("window_start"))), table, ["taxi_zone_id", "window_start"], ["month"])
+        append_batch(batch.withColumn("month", month_text(F.col("window_start"))), table, batch_id, ["month"])
 
     _run(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
+def read_hourly_pickups(spark: SparkSession, table: str) -> DataFrame:
+    """The current counts of a table that ``publish_hourly_pickups`` keeps."""
+    return read_newest(spark, table, ["taxi_zone_id", "window_start"]).select("taxi_zone_id", "window_start", "window_end", "trips")
+
+
 def publish_hourly_pickups_watermarked(
     harmonized: DataFrame, table: str, checkpoint: str, delay: str = "2 hours", year: int = TARGET_YEAR
 ) -> None:
@@ -150,18 +155,23 @@ def publish_clean_and_quarantine(harmonized: DataFrame, clean_table: str, quaran
 def publish_master(harmonized: DataFrame, facts_table: str, master_table: str, checkpoint: str,
                    features: DataFrame, weather: DataFrame, max_zone_rows: int | None, max_weather_rows: int | None,
                    year: int = TARGET_YEAR) -> None:
-    """Keep the master current: upsert changed facts, then rebuild and upsert the touched (date, zone) rows."""
+    """Keep the master current: add the changed facts, then rebuild and add the touched (date, zone) rows."""
     agg = facts_stream(harmonized, year)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # The facts and the touched keys both come from the batch: compute it once.
         spark, batch = batch.sparkSession, batch.persist()
-        upsert(batch.withColumn("month", month_text(F.col("date"))), facts_table, FACT_KEYS, ["trip_mode", "month"])
+        append_batch(batch.withColumn("month", month_text(F.col("date"))), facts_table, batch_id, ["month"])
         touched = batch.select("date", "taxi_zone_id").distinct()
         facts = read_facts(spark, facts_table).join(touched, ["date", "taxi_zone_id"], "left_semi")
         wide = M.pivot_modes(M.stack_facts([facts]))
         rows = M.join_dimensions(wide, features, weather, max_zone_rows, max_weather_rows)
-        upsert(rows.withColumn("month", month_text(F.col("date"))), master_table, ["date", "taxi_zone_id"], ["month"])
+        append_batch(rows.withColumn("month", month_text(F.col("date"))), master_table, batch_id, ["month"])
         batch.unpersist()
 
     _run(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+
+
+def read_master(spark: SparkSession, table: str) -> DataFrame:
+    """The current master of a table that ``publish_master`` keeps."""
+    return read_newest(spark, table, ["date", "taxi_zone_id"]).select(*M.MASTER_COLUMNS)

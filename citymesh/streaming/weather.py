@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from citymesh.constants import TARGET_YEAR
 from citymesh.functions.numeric import month_text
 from citymesh.operators import weather as W
-from citymesh.streaming.sinks import upsert
+from citymesh.streaming.sinks import append_batch, read_newest
 
 DAILY_KEYS = ["station", "date"]
 
@@ -28,7 +28,7 @@ def weather_stream(spark: SparkSession, landing: str, schema: T.StructType, file
 
 
 def publish_latest_daily(records: DataFrame, table: str, checkpoint: str, year: int = TARGET_YEAR) -> None:
-    """Upsert, per station and day of the year, the cleaned record that arrived last."""
+    """Keep, per station and day of the year, the cleaned record that arrived last."""
     start, end = dt.date(year, 1, 1), dt.date(year, 12, 31)
     flagged = W.with_flags(W.sanitize(W.station_records(records, None, start, end)))
     cols = list(W.DAILY_COLUMNS)
@@ -36,11 +36,12 @@ def publish_latest_daily(records: DataFrame, table: str, checkpoint: str, year:
     out = latest.select(*DAILY_KEYS, *[F.col(f"_last.{c}").alias(c) for c in cols])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("month", month_text(F.col("date"))), table, DAILY_KEYS, ["month"])
+        append_batch(batch.withColumn("month", month_text(F.col("date"))), table, batch_id, ["month"])
 
     q = out.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     q.trigger(availableNow=True).start().awaitTermination()
 
 
 def read_latest_daily(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*DAILY_KEYS, *W.DAILY_COLUMNS)
+    """The current rows of a table that ``publish_latest_daily`` keeps."""
+    return read_newest(spark, table, DAILY_KEYS).select(*DAILY_KEYS, *W.DAILY_COLUMNS)

@@ -1,14 +1,14 @@
 import datetime as dt
+import shutil
 import time
 
 from citymesh.operators import trips as TR
 from citymesh.operators.features import FEATURE_COLUMNS
 from citymesh.operators.weather import DAILY_COLUMNS
 from citymesh.plans.incremental import Delivery, MasterStore, MonthlyFactsStore
-from citymesh.session import fresh_dir, work_root
-from citymesh.sources.hadoop import list_names
+from citymesh.session import fresh_dir
 from citymesh.streaming import trips as ST
-from citymesh.streaming.sinks import upsert
+from citymesh.streaming.sinks import append_batch, read_newest
 
 SCHEMA = "PULocationID int, DOLocationID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, fare_amount double, total_amount double, file_month string"
 
@@ -94,17 +94,27 @@ def test_master_catches_up_after_a_stop_between_merge_and_refresh(spark):
     assert {r.poi_count_total for r in master.table().where("taxi_zone_id = 1").collect()} == {4}
 
 
-def test_upsert_replaces_by_key_and_leaves_only_the_table(spark):
-    root = fresh_dir(spark, "test-upsert")
-    schema = "id int, month string, v int"
-    upsert(spark.createDataFrame([(1, "a", 1), (2, "a", 1), (3, "b", 1)], schema), f"{root}/t", ["id"], ["month"])
-    before = set(list_names(spark, work_root(spark)))
-    for _ in range(2):
-        upsert(spark.createDataFrame([(2, "a", 5), (4, "c", 5)], schema), f"{root}/t", ["id"], ["month"])
-    upsert(spark.createDataFrame([], schema), f"{root}/t", ["id"], ["month"])
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/t").select("id", "month", "v").collect())
-    assert got == [(1, "a", 1), (2, "a", 5), (3, "b", 1), (4, "c", 5)]
-    assert list_names(spark, root) == ["t"] and set(list_names(spark, work_root(spark))) == before
+def test_a_stopped_batch_loses_nothing_and_is_replayed(spark, tmp_path):
+    table, schema = f"{tmp_path}/t", "id int, month string, v int"
+    batches = [[(1, "a", 1), (2, "a", 1), (3, "b", 1)], [(2, "a", 5), (4, "a", None), (3, "b", 7), (5, "c", 5)], []]
+
+    def write(i):
+        append_batch(spark.createDataFrame(batches[i], schema), table, i, ["month"])
+
+    def rows():
+        return sorted(tuple(r) for r in read_newest(spark, table, ["id"]).select("id", "month", "v").collect())
+
+    write(0)
+    write(1)
+    whole = [(1, "a", 1), (2, "a", 5), (3, "b", 7), (4, "a", None), (5, "c", 5)]
+    assert rows() == whole
+    # The second batch stopped when only one of its months was in place.
+    for month in ("b", "c"):
+        shutil.rmtree(f"{table}/batch_id=1/month={month}")
+    assert rows() == [(1, "a", 1), (2, "a", 5), (3, "b", 1), (4, "a", None)]
+    write(1)
+    write(2)
+    assert rows() == whole
 
 
 def test_facts_stream_equals_batch_after_restart(spark):
