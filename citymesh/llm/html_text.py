@@ -9,13 +9,13 @@ that columns align.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citymesh.sources.tables import read_table
@@ -50,6 +50,11 @@ ENDED_BY = {
 TABLE_PARTS = frozenset("table tbody thead tfoot tr td th caption".split())
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
+STYLE_SHEET = re.compile(r"<style[^>]*>(.*?)</style", re.I | re.S)
+# Comments, and rules that hold for some media only.
+STYLE_ASIDE = re.compile(r"/\*.*?\*/|@[^{;]*(?:;|\{(?:[^{}]*\{[^{}]*\})*[^{}]*\})", re.S)
+STYLE_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+SIMPLE_SELECTOR = re.compile(r"([a-z][a-z0-9]*)?([.#][\w-]+)?", re.I)
 
 
 @dataclass
@@ -83,16 +88,40 @@ class Element:
     hidden: bool
     number: int | None = None
     rows: list[list[str]] = field(default_factory=list)
+    # Of a table: per column, the number of the last row that a cell from above reaches.
+    free: dict[int, int] = field(default_factory=dict)
     span: int = 1
+    down: int = 1
+    # Of closed details: only the summary inside is shown.
+    folded: bool = False
+
+
+def _hiding_rules(html: str) -> frozenset[tuple[str, str]]:
+    """(tag, class or id) of the simple selectors by which the page's style sheets hide elements; either may be empty."""
+    found = set()
+    for sheet in STYLE_SHEET.findall(html):
+        for selectors, rule in STYLE_RULE.findall(STYLE_ASIDE.sub("", sheet)):
+            if HIDING.search(rule):
+                simple = (SIMPLE_SELECTOR.fullmatch(one.strip()) for one in selectors.split(","))
+                found |= {((m[1] or "").lower(), m[2] or "") for m in simple if m and m[0]}
+    return frozenset(found)
+
+
+def _number(text: str | None, most: int = 1000) -> int:
+    """The cells that a colspan or rowspan covers."""
+    return min(int(text), most) if re.fullmatch(r"[1-9]\d{0,3}", text or "") else 1
 
 
 class PageText(HTMLParser):
     """Collects the visible text of one page."""
 
-    def __init__(self) -> None:
+    def __init__(self, hiding: frozenset[tuple[str, str]] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.hiding = hiding
         self.areas = [Area()]
         self.open: list[Element] = []
+        # Open elements per tag, so that no search goes through all of them in vain.
+        self.tags: Counter[str] = Counter()
         self.kept = 0
         self.in_items = 0
 
@@ -105,17 +134,22 @@ class PageText(HTMLParser):
             self.areas[-1].space = True
 
     def _nearest(self, *tags: str) -> Element | None:
-        return next((e for e in reversed(self.open) if e.tag in tags), None)
+        return next((e for e in reversed(self.open) if e.tag in tags), None) if any(self.tags[t] for t in tags) else None
+
+    def _hidden_by_sheet(self, tag: str, shown: dict[str, str | None]) -> bool:
+        names = ["", *("." + c for c in (shown.get("class") or "").split()), "#" + (shown.get("id") or "")]
+        return any((t, name) in self.hiding for t in ("", tag) for name in names)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         for ended, barriers in ENDED_BY.get(tag, ()):
             self._end(ended, barriers)
         shown = dict(attrs)
         hidden = (
-            bool(self.open and self.open[-1].hidden)
+            bool(self.open and (self.open[-1].hidden or self.open[-1].folded and tag != "summary"))
             or tag in UNSEEN
             or "hidden" in shown
             or bool(HIDING.search(shown.get("style") or ""))
+            or bool(self.hiding and self._hidden_by_sheet(tag, shown))
             or (tag == "dialog" and "open" not in shown)
             or (
                 (tag in UNDRAWN or shown.get("display") == "none" or shown.get("visibility") in ("hidden", "collapse"))
@@ -131,8 +165,9 @@ class PageText(HTMLParser):
                 self.areas[-1].gap += 1
         if tag in VOID:
             return
-        element = Element(tag, hidden)
+        element = Element(tag, hidden, folded=tag == "details" and "open" not in shown)
         self.open.append(element)
+        self.tags[tag] += 1
         if tag in ("pre", "textarea"):
             self.kept += 1
         if hidden:
@@ -146,8 +181,7 @@ class PageText(HTMLParser):
         elif tag == "tr" and (table := self._nearest("table")):
             table.rows.append([])
         elif tag in ("td", "th"):
-            span = shown.get("colspan") or ""
-            element.span = min(int(span), 1000) if re.fullmatch(r"[1-9]\d{0,3}", span) else 1
+            element.span, element.down = _number(shown.get("colspan")), _number(shown.get("rowspan"))
             self.areas.append(Area())
 
     def handle_endtag(self, tag: str) -> None:
@@ -155,6 +189,8 @@ class PageText(HTMLParser):
 
     def _end(self, tags: frozenset[str], barriers: frozenset[str]) -> None:
         """Close the nearest open element of these tags and all inside it, if no barrier is in between."""
+        if not any(self.tags[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i].tag in tags:
                 while len(self.open) > i:
@@ -165,6 +201,7 @@ class PageText(HTMLParser):
 
     def _close(self, element: Element) -> None:
         tag = element.tag
+        self.tags[tag] -= 1
         if tag in ("pre", "textarea"):
             self.kept -= 1
         if element.hidden:
@@ -185,14 +222,19 @@ class PageText(HTMLParser):
                 self.areas[-1].write(text + " ", keep=False)
             else:
                 table.rows = table.rows or [[]]
-                table.rows[-1] += [text] + [""] * (element.span - 1)
+                row, number = table.rows[-1], len(table.rows)
+                while table.free.get(len(row), 0) >= number:
+                    row.append("")
+                if element.down > 1:
+                    table.free |= dict.fromkeys(range(len(row), len(row) + element.span), number + element.down - 1)
+                row += [text] + [""] * (element.span - 1)
         elif tag == "table":
             if text := _aligned(element.rows):
                 self.areas[-1].write(text, keep=True)
         self._break(tag)
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1].hidden):
+        if not (self.open and (self.open[-1].hidden or self.open[-1].folded)):
             self.areas[-1].write(data, keep=self.kept > 0)
 
     def close(self) -> None:
@@ -220,7 +262,7 @@ def _aligned(rows: list[list[str]]) -> str:
 
 def page_text(html: str) -> str:
     """The visible text of one page."""
-    page = PageText()
+    page = PageText(_hiding_rules(html))
     page.feed(html)
     page.close()
     return page.areas[0].text()
@@ -237,13 +279,14 @@ def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if h.as_py() is None else page_text(h.as_py()) for h in batch["_html"]]
+            texts = [None if h.as_py() is None else page_text(h.as_py()) for h in batch.columns[-1]]
             columns = [*batch.columns[:-1], pa.array(texts, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, [*rest, text_col])
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "text"])
 
-    rows = pages.select(*rest, F.col(html_col).alias("_html"))
-    schema = T.StructType([*(rows.schema[c] for c in rest), T.StructField(text_col, T.StringType())])
-    return rows.mapInArrow(run, schema)
+    # Plain names on the way, as those of the table may hold dots and quotes.
+    quoted = ["`" + c.replace("`", "``") + "`" for c in [*rest, html_col]]
+    rows = pages.select(*quoted).toDF(*[f"c{i}" for i in range(len(quoted))])
+    return rows.mapInArrow(run, T.StructType([*rows.schema[:-1], T.StructField("text", T.StringType())])).toDF(*rest, text_col)
 
 
 def visible_page_text(spark: SparkSession, data_dir: str) -> DataFrame:

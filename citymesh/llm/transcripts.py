@@ -80,7 +80,8 @@ def train(labelled: DataFrame, markers_col: str = "markers", turns_col: str = "t
 
     ``turns`` is an array of (role, text) and ``markers`` the text put before
     each of them.  Counting is distributed; only one sum per pair of states or
-    state and observation comes back.  Markers seen once are left out.
+    state and observation comes back.  Markers seen once are left out.  An empty
+    table gives a model that knows no roles.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +103,8 @@ def train(labelled: DataFrame, markers_col: str = "markers", turns_col: str = "t
     rows = labelled.select(F.col(markers_col).alias("markers"), F.col(turns_col).cast(TURNS).alias("turns"))
     sums = rows.mapInArrow(count, "kind string, state string, seen string, n long").groupBy("kind", "state", "seen")
     counts = {(r["kind"], r["state"], r["seen"]): r["n"] for r in sums.agg(F.sum("n").alias("n")).where("n > 1").collect()}
-    names = sorted({seen for kind, _, seen in counts if kind == "step"})
-    if not names:
-        raise ValueError("there are no labelled turns to learn from")
+    # Without labelled turns, every transcript is one turn without a role.
+    names = sorted({seen for kind, _, seen in counts if kind == "step"}) or ["0"]
 
     def logs(kind: str, state: str, seen: list[str]) -> np.ndarray:
         n = np.array([counts.get((kind, state, s), 0) for s in seen]) + SMOOTHING

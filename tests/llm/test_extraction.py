@@ -1,4 +1,8 @@
+import itertools
 import random
+import time
+
+import numpy as np
 
 from citymesh.llm import transcripts as C
 from citymesh.llm.html_text import extract_text, page_text
@@ -33,6 +37,54 @@ def test_extract_keeps_other_columns(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_cells_over_several_rows_and_hidden_parts():
+    spans = "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td rowspan=2 colspan=2>e<tr><td>f<td>g</table>"
+    assert page_text(spans) == "a | b | c\n  | d | e |\nf | g |   |".replace(" |   |", "")
+    details = "<details>x<summary>More</summary><p>y</details><details open><summary>Less</summary>z</details>"
+    assert page_text(details) == "More\nLess\nz"
+    sheet = "<style>/* .d{display:none} */ .a, #b , i.c{display:none} @media print{.d{display:none}} p .d{visibility:hidden}</style>"
+    body = "<p class='x a'>1</p><p id=b>2</p><i class=c>3</i><b class=c>4</b><i class=d>5</i>"
+    assert page_text(sheet + body) == "45"
+
+
+def test_time_grows_with_the_page():
+    def seconds(n):
+        start = time.process_time()
+        assert len(page_text("<font><div>x</div>" * n)) == 2 * n - 1
+        return time.process_time() - start
+
+    assert seconds(16000) < 8 * seconds(4000) + 0.1
+
+
+def test_column_names_with_dots(spark):
+    pages = spark.createDataFrame([("en", "<p>a")], ["meta.lang", "raw`html"])
+    assert extract_text(pages, "raw`html").collect() == [("en", "a")]
+
+
+def test_without_transcripts_there_are_no_roles(spark):
+    none = spark.createDataFrame([], f"id long, turns {C.TURNS}, markers array<string>, text string")
+    model = C.train(none)
+    assert C.parse_transcripts(none, model, "id").count() == 0
+    assert model.turns("User: hi\nthere") == [{"role": "", "text": "User: hi\nthere"}]
+
+
+def test_most_likely_path_equals_trying_all():
+    # A small made-up model; its path must score as high as the best of all paths.
+    rng = np.random.default_rng(5)
+    states = [("a", True), ("a", False), ("b", True)]
+    lines = ["x: one", "two?", "y: three", "four"]
+    seen = [sorted({C._observe(line)[k] for line in lines}) for k in range(3)]
+    emissions = [{v: np.log(rng.random(3)) for v in values} for values in seen]
+    model = C.SpeakerModel(states, np.log(rng.random(3)), np.log(rng.random((3, 3))), emissions, [np.log(rng.random(3)) for _ in range(3)], frozenset())
+
+    def score(path):
+        total = model.start[path[0]] + sum(model.steps[a, b] for a, b in zip(path, path[1:]))
+        return total + sum(emissions[k][v][s] for s, line in zip(path, lines) for k, v in enumerate(C._observe(line)))
+
+    best = max(itertools.product(range(3), repeat=len(lines)), key=score)
+    assert model.roles(lines) == [states[s] for s in best]
+
+
 def test_roles_are_recovered_on_unseen_transcripts(spark):
     # Invented chats: the user asks short questions, the assistant answers at length over several lines.
     rng = random.Random(1)
