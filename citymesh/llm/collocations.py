@@ -34,6 +34,7 @@ HASH_SHIFT = 24
 # Frequent hashes are looked up in a bitmap of this many bits (16 MB), however many there are.
 # A phrase kept by a false match does no harm, as its own count is exact.
 BITS = 1 << 27
+PARTS = 32
 
 
 def _words(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, pa.Array]:
@@ -191,8 +192,12 @@ def score_collocations(phrases: DataFrame, top: int = 2000, absorbed_percent: in
     best = cuts.groupBy("lang", "phrase").agg(
         F.first("a").alias("a"), F.first("total").alias("n"), F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("best")
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score").withColumn("rank", F.row_number().over(order))
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    # A language's phrases are first cut down in parts, so the last task ranks no more than PARTS * top of them.
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
+    rows = best.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
+    rows = rows.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
     return ranked.where(F.col("rank") <= top).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
