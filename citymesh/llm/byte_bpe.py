@@ -48,11 +48,6 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
-def _read_ranks(path: str) -> bytes:
-    with open(path, "rb") as file:
-        return file.read()
-
-
 def encode_texts(
     docs: DataFrame,
     ranks_file: str | None = None,
