@@ -21,10 +21,10 @@ never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citymesh.operators.zones import edges
+from citymesh.operators.zones import edges, sided_edges
 from citymesh.session import broadcast_if_bounded
 
 # Grid cells per mean feature extent when no cell size is given.
@@ -126,6 +126,32 @@ def points_in_polygons(
     return cand.join(banded, [fkey, "cy"]).where(F.expr(_INSIDE)).select(F.col("_pid").alias(id_col), *payload, *feature_cols)
 
 
+def cell_areas(zones: DataFrame, size: float) -> DataFrame:
+    """(taxi_zone_id, cell_x, cell_y, area): how much of each square cell a zone covers, without its holes.
+
+    Edges are cut at the grid lines.  Each piece covers the part of its cell
+    to its right and, like a shadow, all cells further right in the row; pieces
+    of the opposite side take this back.  So one ordered sum per grid row gives all areas,
+    and only cells on an outline are ever joined to an edge.
+    """
+    def cuts(v: str) -> str:
+        lines = f"sequence(floor(least({v}1, {v}2) / {size}D), floor(greatest({v}1, {v}2) / {size}D))"
+        return f"filter(transform({lines}, k -> (k * {size}D - {v}1) / nullif({v}2 - {v}1, 0)), t -> t > 0 and t < 1)"
+
+    e = sided_edges(zones).where("y1 <> y2")
+    e = e.withColumn("cut", F.expr(f"array_sort(array_distinct(concat(array(0D, 1D), {cuts('x')}, {cuts('y')})))"))
+    e = e.withColumn("piece", F.explode(F.expr("transform(sequence(0, size(cut) - 2), i -> struct(cut[i] as a, cut[i + 1] as b))")))
+    e = e.withColumns({"mid": F.expr("(piece.a + piece.b) / 2"), "rise": F.expr("side * (y1 - y2) * (piece.b - piece.a)")})
+    e = e.withColumns({"x": F.expr("x1 + (x2 - x1) * mid"), "cell_y": F.expr(f"floor((y1 + (y2 - y1) * mid) / {size}D)")})
+    outline = e.withColumn("cell_x", F.expr(f"floor(x / {size}D)")).groupBy("taxi_zone_id", "cell_y", "cell_x").agg(
+        F.expr(f"sum(rise * ((cell_x + 1) * {size}D - x))").alias("part"), F.expr(f"sum(rise) * {size}D").alias("shadow")
+    )
+    row = Window.partitionBy("taxi_zone_id", "cell_y").orderBy("cell_x")
+    outline = outline.withColumns({"onward": F.sum("shadow").over(row), "next_x": F.lead("cell_x").over(row)})
+    covered = outline.withColumn("at", F.explode(F.expr("sequence(cell_x, greatest(cell_x, coalesce(next_x - 1, cell_x)))")))
+    return covered.selectExpr("taxi_zone_id", "at as cell_x", "cell_y", "if(at = cell_x, onward - shadow + part, onward) as area")
+
+
 _CROSS = "((e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1))"
 _CROSSED = f"(e.y1 > _y) <> (e.y2 > _y) and ({_CROSS} > 0) = (e.y2 > e.y1)"
 _ON_EDGE = (

@@ -113,3 +113,28 @@ def daily_weather(
     keys = ["station", "date"] if per_station else ["date"]
     cols = keys + list(DAILY_COLUMNS) + ["seq"]
     return keep_last(recs.select(*cols), keys).select(*keys, *DAILY_COLUMNS)
+
+
+def fill_from_stations(stations: DataFrame, main: str, days: DataFrame) -> DataFrame:
+    """One row for each date of ``days``: the main station's readings, gaps filled by the median of the others.
+
+    ``stations`` has one row per station and date.  Both temperatures are
+    taken from the same stations, so if the main one lacks either, both
+    are medians over the others that have both.  ``filled_readings`` counts the readings
+    that come from other stations; what no station has stays null.
+    """
+    own = F.col("station").eqNullSafe(F.lit(main))
+    both = F.col("tmax").isNotNull() & F.col("tmin").isNotNull()
+    sums = []
+    for c in SANITIZED:
+        others = ~own & both if c in ("tmax", "tmin") else ~own
+        sums += [F.max(F.when(own, F.col(c))).alias(f"own_{c}"), F.median(F.when(others, F.col(c))).alias(f"others_{c}")]
+    j = days.join(stations.groupBy("date").agg(*sums), "date", "left")
+    swap = {c: f"own_{c} is null and others_{c} is not null" for c in ("prcp", "awnd", "snow")}
+    swap["tmax"] = swap["tmin"] = "(own_tmax is null or own_tmin is null) and others_tmax is not null"
+    filled = j.select(
+        "date",
+        *[F.expr(f"if({swap[c]}, others_{c}, own_{c})").alias(c) for c in SANITIZED],
+        F.expr(" + ".join(f"int({swap[c]})" for c in SANITIZED)).alias("filled_readings"),
+    )
+    return with_flags(filled).select("date", *DAILY_COLUMNS, "filled_readings")

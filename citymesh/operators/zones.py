@@ -7,7 +7,7 @@ positions.  Polygon and MultiPolygon share this one type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RING = "array<array<double>>"
@@ -95,6 +95,28 @@ def edges(zones: DataFrame, feature_cols=("object_id", "taxi_zone_id")) -> DataF
     return e.select(*feature_cols, "poly", "ring", "e.x1", "e.y1", "e.x2", "e.y2")
 
 
+def sided_edges(zones: DataFrame) -> DataFrame:
+    """Ring edges with ``turn``, twice the signed area seen from the origin, and ``side``.
+
+    ``side * turn`` adds up to twice the area without holes, whichever way round a ring runs.
+    """
+    e = edges(zones).withColumn("turn", F.expr("x1 * y2 - x2 * y1"))
+    ring = Window.partitionBy("object_id", "taxi_zone_id", "poly", "ring")
+    return e.withColumn("side", F.signum(F.sum("turn").over(ring)) * F.when(F.col("ring") == 0, 1).otherwise(-1))
+
+
+def centroids(zones: DataFrame) -> DataFrame:
+    """(taxi_zone_id, area, x, y): area and centre of each zone over all its features, without holes.
+
+    Zones without any area are left out.
+    """
+    whole = sided_edges(zones).groupBy("taxi_zone_id").agg(
+        F.expr("sum(side * turn) / 2").alias("area"), F.expr("sum(side * turn * (x1 + x2)) / 6").alias("mx"),
+        F.expr("sum(side * turn * (y1 + y2)) / 6").alias("my"),
+    ).where("area > 0")
+    return whole.selectExpr("taxi_zone_id", "area", "mx / area as x", "my / area as y")
+
+
 def adjacency(zones: DataFrame) -> DataFrame:
     """Pairs of distinct zone ids sharing at least one identical edge, with the count.
 

@@ -302,7 +302,7 @@ def trip_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest-rank duration percentiles (minutes) per mode over clean trips."""
     c = _pickups(spark, data_dir).where(F.col("pickup_datetime").isNotNull() & F.col("dropoff_datetime").isNotNull())
     c = c.select("trip_mode", _minutes().alias("m"))
-    return ST.nearest_rank_quantiles(c, ["trip_mode"], "m", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return ST.selected_quantiles(c, ["trip_mode"], "m", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 def congestion_fee_by_zone_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,3 +82,9 @@ def weather_station_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(main, F.col("value"))).alias("main_value"),
         F.median(F.when(~main, F.col("value"))).alias("others_median"),
     )
+
+
+def weather_filled_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather of every date of 2025, what the main station lacks filled from the other stations."""
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(START), F.lit(END))).alias("date"))
+    return W.fill_from_stations(weather_all_stations_daily(spark, data_dir), MAIN_STATION, days).orderBy("date")

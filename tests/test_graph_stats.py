@@ -57,6 +57,34 @@ def test_nearest_rank_quantiles_against_sorting(spark):
         assert got[g].trips == len(xs)
 
 
+def test_selected_quantiles_equal_the_grouped_ones(spark):
+    rng = np.random.default_rng(8)
+    # Values over many magnitudes, both signs, zeros, repeats, nulls and a null group.
+    values = [float(v) for v in np.concatenate([rng.lognormal(3, 4, 800), -rng.lognormal(0, 2, 200), np.zeros(50), np.full(300, 7.0)])]
+    rows = [(i % 3 or None, v) for i, v in enumerate(values + [float("inf"), float("nan"), None, None, None])] + [(9, 5.0)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    wanted = {"low": 0.001, "p50": 0.5, "p90": 0.9, "top": 1.0}
+    got = {str(r) for r in ST.selected_quantiles(df, ["g"], "v", wanted).collect()}
+    assert got == {str(r) for r in ST.nearest_rank_quantiles(df, ["g"], "v", wanted).collect()}
+    assert ST.selected_quantiles(df.limit(0), ["g"], "v", wanted).count() == 0
+
+
+def test_poisson_regression_solves_the_likelihood_equations(spark):
+    rng = np.random.default_rng(2)
+    x = np.column_stack([np.ones(500), rng.normal(10, 2, 500), rng.integers(0, 2, 500)])
+    exposure = rng.integers(1, 2000, 500).astype(float)
+    y = rng.poisson(exposure * np.exp(x @ np.array([1.0, -0.4, 0.7])))
+    rows = [(int(c), float(e), float(a), float(b)) for c, e, (_, a, b) in zip(y, exposure, x)] + [(5, 1.0, None, 1.0)]
+    df = spark.createDataFrame(rows, "y long, e double, a double, b double")
+    fit = ST.poisson_regression(df, "y", ["a", "b"], "e")
+    assert [term for term, _, _ in fit] == ["intercept", "a", "b"]
+    mu = exposure * np.exp(x @ np.array([b for _, b, _ in fit]))
+    assert np.abs(x.T @ (y - mu)).max() < 1e-6 * y.sum()
+    errors = np.sqrt(np.diag(np.linalg.inv(x.T @ (mu[:, None] * x))))
+    assert np.allclose([e for _, _, e in fit], errors, rtol=1e-6)
+    assert ST.poisson_regression(df.where("y < 0"), "y", ["a"], "e") == [("intercept", None, None), ("a", None, None)]
+
+
 def test_least_squares_recovers_coefficients(spark):
     rng = np.random.default_rng(1)
     x = rng.integers(0, 2, (200, 2)).astype(float)
