@@ -16,7 +16,9 @@ nested loop.  The join is therefore expressed with equi-joins on grid keys:
 The cross-product test has no division, so ANSI mode never rejects it.
 Zone-side tables (cells, edges) are bounded by the zone layer, not by the
 points, and are broadcast only below a checked size; then the points are
-never shuffled.
+never shuffled.  For a larger layer the points are shuffled by cell, and the
+points of a crowded cell are dealt out to several parts, each of which gets
+its own copy of the cell's features.
 """
 
 from __future__ import annotations
@@ -25,10 +27,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citymesh.operators.zones import edges, sided_edges
-from citymesh.session import broadcast_if_bounded
+from citymesh.session import BROADCAST_MAX_BYTES, broadcast_if_bounded, checkpoint
 
 # Grid cells per mean feature extent when no cell size is given.
 CELLS_PER_FEATURE = 2.0
+# Points that one part of a cell should hold at most when points are shuffled.
+PART_POINTS = 1_000_000
 
 
 def layer_summary(zone_edges: DataFrame, fkey: str = "object_id") -> list:
@@ -72,6 +76,8 @@ def points_in_polygons(
     cell_size: float | None = None,
     feature_cols=("object_id", "taxi_zone_id"),
     payload=(),
+    max_broadcast: int = BROADCAST_MAX_BYTES,
+    part_points: int = PART_POINTS,
 ) -> DataFrame:
     """(point id, payload, feature columns) for every feature strictly containing a point.
 
@@ -79,7 +85,9 @@ def points_in_polygons(
     polygon's exterior ring and not inside or on any of its holes is within
     the feature; a point on an edge or vertex does not match that ring.
     The result does not depend on ``cell_size``.  ``payload`` columns of the
-    points (functions of the point id) are carried through.
+    points (functions of the point id) are carried through.  A layer whose
+    tables pass ``max_broadcast`` bytes is shuffled, with up to
+    ``part_points`` points of a cell together; this doesn't change the result either.
     """
     fkey = feature_cols[0]
     e = edges(zones, feature_cols)
@@ -109,21 +117,24 @@ def points_in_polygons(
         .groupBy(fkey, "cy", "poly", "ring").agg(F.collect_list("edge").alias("edges"))
         .groupBy(fkey, "cy").agg(F.collect_list(F.struct("poly", "ring", "edges")).alias("rings"))
     )
-    # Both tables derive from the zone layer alone; their row counts are
-    # bounded from the layer summary before they are broadcast.
-    cells = broadcast_if_bounded(cells, n_cells)
-    banded = broadcast_if_bounded(banded, n_banded)
-
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(id_col).alias("_pid"), *payload, F.col(x).alias("_x"), F.col(y).alias("_y")
     )
     pts = pts.withColumns({"cx": cell(F.col("_x")), "cy": cell(F.col("_y"))})
-    cand = pts.join(cells, ["cx", "cy"]).where(
+    # Both tables derive from the zone layer alone; their row counts are
+    # bounded from the layer summary before they are broadcast.
+    part = []
+    if 100 * max(n_cells, n_banded) <= max_broadcast:
+        cells, banded = F.broadcast(cells), F.broadcast(banded)
+    else:
+        part = ["part"]
+        pts, cells, banded = _in_parts(pts, cells, banded, fkey, part_points)
+    cand = pts.join(cells, ["cx", "cy", *part]).where(
         F.col("_x").between(F.col("bx0"), F.col("bx1")) & F.col("_y").between(F.col("by0"), F.col("by1"))
     )
-    cand = cand.select("_pid", *payload, "_x", "_y", "cy", *feature_cols)
+    cand = cand.select("_pid", *payload, "_x", "_y", "cy", *part, *feature_cols)
     # One row per candidate: its band's edges come as an array and are counted in place.
-    return cand.join(banded, [fkey, "cy"]).where(F.expr(_INSIDE)).select(F.col("_pid").alias(id_col), *payload, *feature_cols)
+    return cand.join(banded, [fkey, "cy", *part]).where(F.expr(_INSIDE)).select(F.col("_pid").alias(id_col), *payload, *feature_cols)
 
 
 def cell_areas(zones: DataFrame, size: float) -> DataFrame:
@@ -152,6 +163,23 @@ def cell_areas(zones: DataFrame, size: float) -> DataFrame:
     return covered.selectExpr("taxi_zone_id", "at as cell_x", "cell_y", "if(at = cell_x, onward - shadow + part, onward) as area")
 
 
+def _in_parts(pts: DataFrame, cells: DataFrame, banded: DataFrame, fkey: str, part_points: int) -> tuple[DataFrame, ...]:
+    """The three tables with a column ``part``, so that no part of a cell has many more than ``part_points`` points.
+
+    Only crowded cells have more than one part.  There are at most as many of
+    these as ``part_points`` goes into the number of points, so their list stays small.
+    """
+    parts = F.ceil(F.col("n") / part_points).cast("int")
+    crowded = checkpoint(pts.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n")).select("cx", "cy", parts.alias("parts")).where("parts > 1"))
+    crowded = broadcast_if_bounded(crowded, crowded.count(), 40)
+    each = F.explode(F.expr("sequence(0, coalesce(parts, 1) - 1)"))
+    dealt = pts.join(crowded, ["cx", "cy"], "left").withColumn("part", F.expr("int(pmod(xxhash64(_pid, _x, _y), coalesce(parts, 1)))"))
+    cells = cells.join(crowded, ["cx", "cy"], "left")
+    rows = cells.groupBy(fkey, "cy").agg(F.max("parts").alias("parts"))
+    banded = banded.join(rows, [fkey, "cy"], "left").withColumn("part", each)
+    return dealt.drop("parts"), cells.withColumn("part", each).drop("parts"), banded.drop("parts")
+
+
 _CROSS = "((e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1))"
 _CROSSED = f"(e.y1 > _y) <> (e.y2 > _y) and ({_CROSS} > 0) = (e.y2 > e.y1)"
 _ON_EDGE = (

@@ -78,6 +78,25 @@ def correlations(df: DataFrame, features: Sequence[str], target: str) -> DataFra
     return out.select("feature", "zones", F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), r).alias("pearson_r"))
 
 
+def rank_correlations(pairs: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+    """Per group, the number of pairs and their Spearman correlation; equal values share their mean rank.
+
+    Pairs with a null are left out.  The correlation is null when either side has fewer than two values.
+    """
+    known = pairs.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+
+    def mean_rank(c: str) -> Column:
+        equal = F.count(F.lit(1)).over(Window.partitionBy(*keys, c))
+        return F.rank().over(Window.partitionBy(*keys).orderBy(c)) + (equal - 1) / 2
+
+    ranked = known.select(*keys, mean_rank(x).alias("_x"), mean_rank(y).alias("_y"))
+    out = ranked.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("matched_keys"), F.covar_samp("_x", "_y").alias("_cov"),
+        F.stddev_samp("_x").alias("_sx"), F.stddev_samp("_y").alias("_sy"),
+    )
+    return out.select(*keys, "matched_keys", F.expr("if(_sx > 0 and _sy > 0, try_divide(_cov, _sx * _sy), null)").alias("spearman"))
+
+
 def least_squares(spark: SparkSession, df: DataFrame, target: str, regressors: Sequence[str]) -> DataFrame:
     """Ordinary least squares with an intercept, and the coefficient of determination.
 

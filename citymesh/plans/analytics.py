@@ -7,16 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citymesh.constants import CATEGORIES, MODES, TARGET_YEAR, ZONE_MAX, ZONE_MIN
+from citymesh.constants import CATEGORIES, MEASURES, MODES, TARGET_YEAR, ZONE_MAX, ZONE_MIN
 from citymesh.functions.clock import minutes_between
 from citymesh.functions.numeric import month_text
 from citymesh.operators import stats as ST
+from citymesh.operators.trips import resolve_sources
+from citymesh.operators.weather import SANITIZED
 from citymesh.operators.zones import zone_boroughs
 from citymesh.plans.master import daily_weather_unsorted, zone_row_bound
 from citymesh.plans.poi import poi_zone_features
 from citymesh.plans.trips import clean_trip_rows
 from citymesh.session import broadcast_if_bounded
-from citymesh.sources.tables import read_table
+from citymesh.sources.tables import read_table, read_trip_tables
 
 START = dt.date(TARGET_YEAR, 1, 1)
 END = dt.date(TARGET_YEAR, 12, 31)
@@ -336,3 +338,33 @@ def demand_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.dayofweek("date").isin(1, 7), 1.0).otherwise(0.0).alias("weekend"),
     )
     return ST.least_squares(spark, x, "y", ["rainy_day", "heavy_rain_day", "pleasant_temp_day", "weekend"])
+
+
+def cross_table_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each trip measure goes with each weather reading by date and with each place count by zone.
+
+    Every combination of a mode's measures with a reading or count has a row, even if nothing matches.
+    """
+    tables = read_trip_tables(spark, data_dir)
+    has = {mode: ["trips"] + [m for m in MEASURES if resolve_sources(df.columns)[m]] for mode, df in tables.items()}
+    partners = {"date": list(SANITIZED), "zone": ["poi_count_total"] + [f"poi_count_{c}" for c in CATEGORIES]}
+    wanted = [(grain, mode, column, p) for grain, names in partners.items() for mode, columns in has.items() for column in columns for p in names]
+    keys = ["grain", "trip_mode", "trip_column", "partner_column"]
+    wanted = spark.createDataFrame(wanted, ", ".join(f"{k} string" for k in keys))
+
+    by_key = _pickups(spark, data_dir).select(
+        "trip_mode", *MEASURES, F.expr("stack(2, 'date', string(date), 'zone', string(pickup_location_id)) as (grain, key)")
+    ).groupBy("grain", "key", "trip_mode").agg(
+        F.count(F.lit(1)).cast("double").alias("trips"), *[F.round(F.avg(m), 8).alias(m) for m in MEASURES]
+    )
+    measured = by_key.unpivot(["grain", "key", "trip_mode"], ["trips", *MEASURES], "trip_column", "measured").where("measured is not null")
+
+    def partner_values(df: DataFrame, grain: str, key: str) -> DataFrame:
+        values = df.select(F.lit(grain).alias("grain"), F.col(key).cast("string").alias("key"), *[F.col(c).cast("double") for c in partners[grain]])
+        return values.unpivot(["grain", "key"], partners[grain], "partner_column", "value").where("value is not null")
+
+    values = partner_values(daily_weather_unsorted(spark, data_dir), "date", "date").union(
+        partner_values(poi_zone_features(spark, data_dir), "zone", "taxi_zone_id")
+    )
+    found = ST.rank_correlations(measured.join(values, ["grain", "key"]), keys, "measured", "value")
+    return wanted.join(found, keys, "left").fillna({"matched_keys": 0})

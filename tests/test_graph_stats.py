@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 
 from citymesh.operators import graph as G
 from citymesh.operators import stats as ST
@@ -99,3 +100,14 @@ def test_correlation_null_on_zero_variance(spark):
     df = spark.createDataFrame([(1.0, 1.0, 2.0), (2.0, 1.0, 4.0), (3.0, 1.0, 7.0)], "y double, flat double, x double")
     got = {r.feature: r.pearson_r for r in ST.correlations(df, ["flat", "x"], "y").collect()}
     assert got["flat"] is None and got["x"] > 0.98
+
+
+def test_rank_correlations_against_pandas(spark):
+    rng = np.random.default_rng(9)
+    rows = [("ab"[i % 2], float(rng.integers(0, 12)), float(rng.integers(0, 5))) for i in range(80)]
+    rows += [("a", None, 1.0), ("flat", 1.0, 2.0), ("flat", 1.0, 3.0), ("one", 1.0, 1.0)]
+    got = {r.g: (r.matched_keys, r.spearman) for r in ST.rank_correlations(spark.createDataFrame(rows, "g string, x double, y double"), ["g"], "x", "y").collect()}
+    assert got["flat"] == (2, None) and got["one"] == (1, None)
+    for g in "ab":
+        ranks = pd.DataFrame([r[1:] for r in rows if r[0] == g and r[1] is not None]).rank()
+        assert got[g][0] == len(ranks) and abs(got[g][1] - np.corrcoef(ranks[0], ranks[1])[0, 1]) < 1e-12

@@ -1,5 +1,7 @@
 import json
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from citymesh.operators import spatial as S
@@ -101,3 +103,25 @@ def test_adjacency_counts_shared_edges_only(spark):
     c = {"type": "Polygon", "coordinates": [[[2, 1], [3, 1], [3, 2], [2, 2], [2, 1]]]}
     rows = Z.adjacency(_zones(spark, [(1, a), (2, b), (3, c)])).collect()
     assert [(r.zone_a, r.zone_b, r.shared_segments) for r in rows] == [(1, 2, 1)]
+
+
+def test_crowded_cell_is_spread_without_a_broadcast(spark):
+    rng = np.random.default_rng(6)
+    left = {"type": "Polygon", "coordinates": [[[0, 0], [50, 0], [50, 100], [0, 100], [0, 0]]]}
+    right = {"type": "Polygon", "coordinates": [[[50, 0], [100, 0], [100, 100], [50, 100], [50, 0]]]}
+    zones = _zones(spark, [(1, SQUARE_WITH_HOLE), (2, left), (3, right)])
+    # Nine tenths of the points lie in one cell.
+    pts = np.vstack([rng.uniform(0, 10, (1800, 2)), rng.uniform(-5, 105, (200, 2))]).tolist()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        out = S.points_in_polygons(_points(spark, pts), zones, cell_size=25.0, max_broadcast=0, part_points=100)
+        rows = out.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.place_id, r.object_id) for r in rows) == _hits(spark, zones, pts, 25.0)
+    sizes = Counter(r.task for r in rows)
+    assert len(sizes) >= 6 and max(sizes.values()) < len(rows) / 2
