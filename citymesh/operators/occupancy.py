@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citymesh.functions.clock import wall_seconds
+from citymesh.session import checkpoint
 
 
 def open_by_day(spans: DataFrame, group: str, start: str, end: str) -> DataFrame:
@@ -21,7 +22,8 @@ def open_by_day(spans: DataFrame, group: str, start: str, end: str) -> DataFrame
     """
     ends = spans.where(F.col(start) < F.col(end)).select(group, F.expr(f"stack(2, `{start}`, 1, `{end}`, -1) as (at, step)"))
     ends = ends.select(group, F.col("at").cast("timestamp_ntz").alias("at"), "step")
-    moments = ends.groupBy(group, F.to_date("at").alias("date"), "at").agg(F.sum("step").alias("step"))
+    # Read twice below, and far smaller than the spans: at most one row per group and moment.
+    moments = checkpoint(ends.groupBy(group, F.to_date("at").alias("date"), "at").agg(F.sum("step").alias("step")))
     by_date = Window.partitionBy(group).orderBy("date")
     days = moments.groupBy(group, "date").agg(F.sum("step").alias("change"))
     days = days.withColumns({"left_open": F.sum("change").over(by_date), "next": F.lead("date").over(by_date)})

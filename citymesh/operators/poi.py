@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citymesh.constants import CATEGORY_COLUMNS, LAT_MAX, LAT_MIN, LON_MAX, LON_MIN
@@ -69,6 +69,11 @@ def with_category(df: DataFrame, category_cols: Sequence[str] = CATEGORY_COLUMNS
     return df.withColumn("poi_category", classify(category_text(present)))
 
 
+# Entries with the same normalised name and position, rounded to 6 decimals (ties to even), are repeats.
+def _repeat_keys() -> list[Column]:
+    return [F.col("feature_name_norm"), F.bround("longitude", 6).alias("_lon6"), F.bround("latitude", 6).alias("_lat6")]
+
+
 def dedup(df: DataFrame, id_col: str = "place_id") -> DataFrame:
     """One row per (normalised name, position rounded to 6 decimals, ties to even).
 
@@ -76,17 +81,25 @@ def dedup(df: DataFrame, id_col: str = "place_id") -> DataFrame:
     position, name and category.  A ``min`` over a struct led by the id is
     combined map-side, so a heavily repeated place never gathers in one task.
     """
-    keys = [
-        F.col("feature_name_norm"),
-        F.bround("longitude", 6).alias("_lon6"),
-        F.bround("latitude", 6).alias("_lat6"),
-    ]
     rest = [c for c in df.columns if c != id_col]
     packed = F.struct(F.col(id_col), *[F.col(f"`{c}`") for c in rest])
-    out = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
+    out = df.groupBy(*_repeat_keys()).agg(F.min(packed).alias("_first"))
     return out.select(F.col(f"_first.{id_col}").alias(id_col), *[F.col(f"_first.`{c}`").alias(c) for c in rest])
 
 
+def changed_entries(earlier: DataFrame, later: DataFrame, id_col: str = "place_id") -> DataFrame:
+    """The deduplicated entries that only one of two catalogue exports has, or has in this form.
+
+    Both exports are deduplicated in one aggregation, so an entry that comes
+    back because the repeat kept before it has gone counts as changed too.
+    """
+    packed = F.struct(F.col(id_col), *[F.col(c) for c in earlier.columns if c != id_col])
+    both = earlier.withColumn("_later", F.lit(False)).unionByName(later.withColumn("_later", F.lit(True)))
+    kept = both.groupBy(*_repeat_keys()).agg(F.min(F.when(~F.col("_later"), packed)).alias("_a"), F.min(F.when(F.col("_later"), packed)).alias("_b"))
+    kept = kept.where(~F.col("_a").eqNullSafe(F.col("_b"))).select(F.explode(F.array("_a", "_b")).alias("_entry"))
+    return kept.where("_entry is not null").select("_entry.*")
+
+
 def reproject(df: DataFrame, projection=None) -> DataFrame:
     """Add ``x_ft`` and ``y_ft``: the position in the zone layer's planar coordinates."""
     p = projection or zone_layer_projection()
@@ -94,7 +107,7 @@ def reproject(df: DataFrame, projection=None) -> DataFrame:
     return df.withColumns({"x_ft": x, "y_ft": y})
 
 
-def prepared_pois(
+def entries(
     df: DataFrame,
     name_col: str | None = "feature_name",
     category_cols: Sequence[str] = CATEGORY_COLUMNS,
@@ -102,10 +115,14 @@ def prepared_pois(
     keep: Sequence[str] = (),
     **coordinate_options,
 ) -> DataFrame:
-    """Located, named, classified and deduplicated POIs (with the ``keep`` columns of the kept row)."""
+    """Located, named and classified POIs, repeats included."""
     located = locate(df, **coordinate_options)
     named = with_category(with_names(located, name_col), category_cols)
-    slim = named.select(
+    return named.select(
         id_col, "feature_name", "feature_name_norm", "latitude", "longitude", "poi_category", *[F.col(f"`{c}`") for c in keep]
     )
-    return dedup(slim, id_col)
+
+
+def prepared_pois(df: DataFrame, id_col: str = "place_id", **options) -> DataFrame:
+    """The deduplicated ``entries`` (with the ``keep`` columns of the kept row)."""
+    return dedup(entries(df, id_col=id_col, **options), id_col)

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymesh.constants import CATEGORY_COLUMNS, MAIN_STATION, MODES, TARGET_YEAR
+from citymesh.constants import CATEGORY_COLUMNS, FACT_METRICS, MAIN_STATION, MODES, TARGET_YEAR
 from citymesh.operators import features as FT
 from citymesh.operators import poi as P
 from citymesh.operators import spatial as S
@@ -134,14 +134,23 @@ def weather_job(
 
 
 def master_job(
-    spark: SparkSession, tlc_files: Sequence[str], poi_file: str, weather_file: str, output_file: str, drop_empty: bool = False
+    spark: SparkSession,
+    tlc_files: Sequence[str],
+    poi_file: str,
+    weather_file: str,
+    output_file: str,
+    drop_empty: bool = False,
+    modes: Sequence[str] = MODES,
 ) -> None:
     """Facts files (any number, stacked in order) + features + weather -> the master table.
 
+    The table has the columns of ``modes``, those of the facts files.
+
     ``drop_empty`` leaves out the measures that a mode never has and the
     categories without any POI.
     """
     m = master_from_files(spark, tlc_files, poi_file, weather_file)
+    m = m.drop(*[f"{metric}_{mode}" for metric in FACT_METRICS for mode in MODES if mode not in modes])
     if drop_empty:
         m = checkpoint(m)
         m = m.select(*columns_with_data(m, files.read_by_suffix(spark, poi_file)))
