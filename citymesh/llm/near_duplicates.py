@@ -12,10 +12,14 @@ reaches the threshold; groups are the connected components of these links.
    longer by ``m - 1`` share at least ``m``, if a link takes that many common
    shingles at all.  Each text takes the ``m`` for which its estimated
    candidates are fewest.
-4. Texts connected by prefix shingles form families.  Each family is compared
-   in pairs of bounded blocks: texts with enough common prefix shingles are
-   verified on their full sets.  Only one row per text and block leaves a
-   task, so no list of pairs is ever produced.
+4. Two texts are candidates if their prefixes share as many shingles as the
+   less demanding of the two asks for.  Only prefixes are compared to find
+   this, among texts brought together by a shared shingle.
+5. Texts connected by candidates form families, which are verified on their
+   full sets; a text without a candidate never sends its set anywhere.
+
+Both comparisons run on pairs of bounded blocks.  Only one row per text and
+pair of blocks leaves a task, so no list of pairs is ever produced.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +38,8 @@ from citymesh.operators.graph import connected_components
 from citymesh.session import checkpoint
 from citymesh.sources.tables import read_table
 
-# Ids of 8 bytes each that may be sent to every task; more are joined by a shuffle.
-BROADCAST_IDS = 4_000_000
+# Ids of this many bytes, written out as text, may be sent to every task; more are joined by a shuffle.
+BROADCAST_BYTES = 64 << 20
 # Multiples of shared prefix shingles among which each text chooses.
 MATCHES = (1, 2, 4, 8)
 # A block of a family holds about this many texts and shingles.
@@ -69,7 +73,7 @@ def group_near_duplicates(
     open_texts = checkpoint(_with_shared_shingles(texts, _keys(docs, words), percent).where("first_id is not null"))
     sets = checkpoint(_full_sets(docs, open_texts, words))
     prefixes = checkpoint(_prefixes(sets, percent))
-    linked = checkpoint(_links(sets, prefixes, percent))
+    linked = checkpoint(_links(sets, _families(prefixes), percent))
     groups = connected_components(linked.select("node").distinct(), linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
     found = groups.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node")
     texts = texts.join(found, texts["first_id"] == found["node"], "left").select(
@@ -116,8 +120,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _small(ids: DataFrame) -> DataFrame:
-    """Broadcast a table of ids if it is small; else Spark picks the join."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    """Broadcast a table of ids if its measured size is small; else Spark picks the join."""
+    size = ids.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(ids) if size <= BROADCAST_BYTES else ids
 
 
 def _batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -207,16 +212,36 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _links(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """(node, root, links): per text and block pair, a linked text that stands for all it reaches there."""
+def _families(prefixes: DataFrame) -> DataFrame:
+    """(node, family): texts connected by pairs with enough common shingles in their chosen prefixes."""
     rows = prefixes.select("node", F.explode("first").alias("shingle"))
     least = rows.groupBy("shingle").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     edges = rows.join(least, "shingle").select(F.col("node").alias("a"), F.col("least").alias("b"))
-    families = checkpoint(connected_components(prefixes.select("node"), edges).select("node", F.col("label").alias("family")))
-    texts = sets.join(prefixes.drop("first"), "node").join(families, "node")
+    met = checkpoint(_labelled(prefixes, edges))
+    node = prefixes.schema["node"]
+    schema = T.StructType([node, T.StructField("root", node.dataType)])
+    texts = prefixes.drop("first").join(_small(met), "node")
+    near = checkpoint(_in_block_pairs(texts, "prefix").applyInArrow(_match, schema))
+    return checkpoint(_labelled(near, near.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+
+
+def _labelled(texts: DataFrame, edges: DataFrame) -> DataFrame:
+    return connected_components(texts.select("node").distinct(), edges).select("node", F.col("label").alias("family"))
+
+
+def _links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """(node, root, links): per text and block pair, a linked text that stands for all it reaches there."""
+    node = sets.schema["node"]
+    schema = T.StructType([node, T.StructField("root", node.dataType), *_fields("links long")])
+    texts = sets.join(_small(families), "node")
+    return _in_block_pairs(texts, "shingles").applyInArrow(lambda table: _verify(table, percent), schema)
+
+
+def _in_block_pairs(texts: DataFrame, items: str) -> GroupedData:
+    """Every two texts of a family in one group at least; a group is bounded in texts and in their ``items``."""
     size = texts.groupBy("family").agg(
         F.count(F.lit(1)).alias("texts"),
-        F.expr(f"cast(ceil(greatest(count(1) / {BLOCK_TEXTS}, sum(size(shingles)) / {BLOCK_SHINGLES})) as int)").alias("blocks"),
+        F.expr(f"cast(ceil(greatest(count(1) / {BLOCK_TEXTS}, sum(size({items})) / {BLOCK_SHINGLES})) as int)").alias("blocks"),
     )
     texts = texts.join(_small(checkpoint(size.where("texts > 1").drop("texts"))), "family")
     texts = texts.withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
@@ -224,13 +249,7 @@ def _links(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     )
     # Dealt by pair of blocks: a plan already dealt by family would keep a large family in one task.
-    schema = T.StructType([sets.schema["node"], T.StructField("root", sets.schema["node"].dataType), *_fields("links long")])
-    return (
-        pairs.select("family", "low", "high", "node", "copies", "shingles", "matches", "prefix", "block")
-        .repartition("family", "low", "high")
-        .groupBy("family", "low", "high")
-        .applyInArrow(lambda table: _compare(table, percent), schema)
-    )
+    return pairs.drop("blocks", "other").repartition("family", "low", "high").groupBy("family", "low", "high")
 
 
 def _arrays(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -256,29 +275,40 @@ def _common(values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def _compare(table: pa.Table, percent: int) -> pa.Table:
-    """Link the texts of one pair of blocks; in a pair of different blocks only across them."""
-    n = table.num_rows
-    block, matches = table["block"].to_numpy(), table["matches"].to_numpy()
-    across = table["low"][0].as_py() != table["high"][0].as_py()
-    near = _common(*_arrays(table["prefix"]), n) >= np.minimum(matches[:, None], matches[None, :])
-    near &= (block[:, None] != block[None, :]) if across else ~np.eye(n, dtype=bool)
-    some = np.flatnonzero(near.any(axis=1))
-    values, rows = _arrays(table["shingles"])
-    sizes = np.bincount(rows, minlength=n)[some]
-    place = np.full(n, -1)
-    place[some] = np.arange(len(some))
-    chosen = place[rows] >= 0
-    common = _common(values[chosen], place[rows[chosen]], len(some)).astype(np.int64)
-    linked = near[np.ix_(some, some)] & (100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
-    root, copies = np.arange(len(some)), table["copies"].to_numpy()[some]
-    free = np.ones(len(some), bool)
-    for start in range(len(some)):
+def _apart(table: pa.Table) -> np.ndarray:
+    """Which two rows of a pair of blocks are compared here: in a pair of different blocks only those across them."""
+    block = table["block"].to_numpy()
+    if table["low"][0].as_py() != table["high"][0].as_py():
+        return block[:, None] != block[None, :]
+    return ~np.eye(len(block), dtype=bool)
+
+
+def _with_roots(table: pa.Table, linked: np.ndarray) -> pa.Table:
+    """(node, root) of the rows that ``linked`` connects; all rows that reach each other have the same root."""
+    root, free = np.arange(len(linked)), linked.any(axis=1)
+    some = np.flatnonzero(free)
+    for start in some:
         edge = np.array([start]) if free[start] else np.empty(0, int)
         free[edge] = False
         while len(edge):
             root[edge] = start
             edge = np.flatnonzero(linked[edge].any(axis=0) & free)
             free[edge] = False
-    node = table["node"].take(pa.array(some))
-    return pa.table({"node": node, "root": node.take(pa.array(root)), "links": pa.array(linked @ copies, pa.int64())})
+    return pa.table({"node": table["node"].take(pa.array(some)), "root": table["node"].take(pa.array(root[some]))})
+
+
+def _match(table: pa.Table) -> pa.Table:
+    """Connect the texts whose prefixes have enough shingles in common."""
+    matches = table["matches"].to_numpy()
+    common = _common(*_arrays(table["prefix"]), len(matches))
+    return _with_roots(table, _apart(table) & (common >= np.minimum(matches[:, None], matches[None, :])))
+
+
+def _verify(table: pa.Table, percent: int) -> pa.Table:
+    """Connect the texts whose full sets are similar enough, and count each one's links."""
+    values, rows = _arrays(table["shingles"])
+    sizes = np.bincount(rows, minlength=table.num_rows)
+    common = _common(values, rows, table.num_rows).astype(np.int64)
+    linked = _apart(table) & (100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+    links = (linked @ table["copies"].to_numpy())[linked.any(axis=1)]
+    return _with_roots(table, linked).append_column("links", pa.array(links, pa.int64()))
