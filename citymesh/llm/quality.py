@@ -82,23 +82,22 @@ RULES = (
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...], text_col: str = "text", sample_rows: int = 2000) -> list[Rule]:
     """The rules by falling number of rejected texts per second, measured on the first ``sample_rows`` rows.
 
-    The sample sets only the order.  An empty table leaves the order as it is.
+    Each measurement reads only as many partitions as hold these rows, and
+    only verdicts leave the tasks.  The sample sets nothing but the order.  An
+    empty table leaves the order as it is.
     """
-    sample = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).limit(sample_rows).persist()
-    try:
-        timed = []
-        for rule in (Rule("nothing", "false"), *rules):
-            seconds = []
-            for _ in range(2):
-                began = time.perf_counter()
-                rejected = sample.agg(F.expr(f"count_if({rule.rejects})")).first()[0]
-                seconds.append(time.perf_counter() - began)
-            timed.append((min(seconds), rejected))
-        idle = timed[0][0]
-        gain = {rule: rejected / max(spent - idle, 1e-3) for rule, (spent, rejected) in zip(rules, timed[1:])}
-        return sorted(rules, key=gain.get, reverse=True)
-    finally:
-        sample.unpersist()
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    timed = []
+    for rule in (Rule("nothing", "length(text) < 0"), *rules):
+        seconds = []
+        for _ in range(2):
+            began = time.perf_counter()
+            verdicts = texts.select(F.expr(rule.rejects).alias("rejected")).take(sample_rows)
+            seconds.append(time.perf_counter() - began)
+        timed.append((min(seconds), sum(v.rejected for v in verdicts)))
+    idle = timed[0][0]
+    gain = {rule: rejected / max(spent - idle, 1e-3) for rule, (spent, rejected) in zip(rules, timed[1:])}
+    return sorted(rules, key=gain.get, reverse=True)
 
 
 def cascade(rules: list[Rule]) -> Column:
