@@ -15,6 +15,8 @@ from citymesh.sources.tables import read_table
 
 # Line hashes of 8 bytes each that may be sent to every task; more are joined by a shuffle.
 BROADCAST_LINES = 4_000_000
+# Two pages with a common line may be versions of one text; three or more show a habit of the site.
+LEAST_PAGES = 3
 
 
 def _lines(text: Column) -> Column:
@@ -32,7 +34,9 @@ def boilerplate_lines(
 
     Lines are compared without surrounding spaces; blank lines don't count.
     A line must recur on ``min_pages`` distinct pages, as a share means little
-    on a site of a few pages.  Rows without a site form one site of their own.
+    on a site of a few pages.  A site with fewer pages, but three at least, has
+    as boilerplate the lines on all of them.  Rows without a site form one site
+    of their own.
     """
     pages = docs.select(F.col(site_col).alias("site"), F.col(text_col).alias("text")).where("text is not null")
     pages = pages.select("site", F.xxhash64("text").alias("page"), _lines(F.col("text")).alias("lines"))
@@ -49,11 +53,12 @@ def boilerplate_lines(
             )
         ).alias("line"),
     ).distinct()
-    counts = checkpoint(lines.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where(f"line is null or pages >= {min_pages}"))
+    counts = checkpoint(lines.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where(f"line is null or pages >= {min(min_pages, LEAST_PAGES)}"))
     sites = counts.where("line is null").select(F.col("site").alias("_site"), F.col("pages").alias("site_pages"))
     return (
         counts.where("line is not null")
         .join(sites, F.col("site").eqNullSafe(F.col("_site")))
+        .where(F.col("pages") >= F.least(F.lit(min_pages), "site_pages"))
         .where(F.col("pages") * 100 > F.col("site_pages") * percent)
         .select("site", "line", "pages", "site_pages")
     )

@@ -1,3 +1,4 @@
+import random
 import zlib
 
 from citymesh.llm import shards as S
@@ -37,3 +38,28 @@ def test_shards_are_contiguous_and_balanced(spark, sf_dir):
 def test_shards_of_odd_rows(odd_docs):
     assert S.assign_shards(odd_docs, 4).count() == odd_docs.count()
     assert S.assign_shards(odd_docs.limit(0)).count() == 0
+
+
+def test_boilerplate_equals_plain_counting(spark):
+    # Made-up sites of different sizes, all with the line "menu" on every page.
+    rng = random.Random(3)
+    rows = []
+    for site, pages in [("one", 1), ("two", 2), ("three", 3), ("four", 4), ("six", 6), ("many", 70), (None, 12)]:
+        for page in range(pages):
+            lines = [f"own {site} {page}", "", "menu", *(f"line {rng.randrange(12)}" for _ in range(2))]
+            rows += [(site, "\n".join(lines))] * rng.choice([1, 1, 3])
+    texts = {site: {t for s, t in rows if s == site} for site, _ in rows}
+    expected = set()
+    for site, text in rows:
+        kept = []
+        for line in text.split("\n"):
+            pages, n = sum(line in t.split("\n") for t in texts[site]), len(texts[site])
+            enough = pages >= 5 or (pages == n and n >= 3)
+            if not (line and enough and 100 * pages > 10 * n):
+                kept.append(line)
+        expected.add((site, text, "\n".join(kept)))
+    docs = spark.createDataFrame([(s, t, t) for s, t in rows], "source string, original string, text string")
+    got = L.drop_boilerplate_lines(docs).collect()
+    assert len(got) == len(rows) and {tuple(r) for r in got} == expected
+    changed = {r.source for r in got if r.text != r.original}
+    assert changed == {"three", "four", "six", "many", None}
