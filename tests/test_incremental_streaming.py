@@ -144,3 +144,16 @@ def test_facts_stream_equals_batch_after_restart(spark):
     land(2, "2025-03")
     run()
     assert _sorted(ST.read_facts(spark, table)) == _sorted(_one_pass(spark, rows))
+
+
+def test_dedup_keeps_its_growing_state_on_disk(spark, tmp_path):
+    rows = _rows()
+    landing, table, progress = f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/progress"
+    before = {key: spark.conf.get(key, None) for key in ST.STATE_ON_DISK}
+    for month in ("2025-01", "2025-02", "2025-01"):  # the last delivery repeats the first one
+        df = spark.createDataFrame(rows[month], SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(landing)
+        ST.publish_deduplicated(ST.raw_streams(spark, {"yellow": landing}, {"yellow": df.schema}), table, progress)
+    assert spark.read.parquet(table).count() == 6
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/yellow/offsets/0").read_text()
+    assert {key: spark.conf.get(key, None) for key in ST.STATE_ON_DISK} == before
