@@ -5,6 +5,9 @@ pre-tokens on its own.  A chunk may start inside a pre-token, but soon its
 boundaries agree with those of the chunk before it, and from a common boundary
 on they stay the same.  The text is stitched there, and the pieces between the
 stitches are encoded independently: their ids together are those of the text.
+
+Whole texts and their ids are large, so they reach Python a few rows at a time
+and not in Arrow batches, which hold thousands of rows on both sides.
 """
 
 from __future__ import annotations
@@ -31,7 +34,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Characters of a chunk, and of its overlap with the next one.
 CHUNK = 1 << 15
 OVERLAP = 1 << 10
-ROWS_AT_ONCE = 500
 # A boundary this close to a chunk's end may change with the text behind it.
 UNSURE = 3
 
@@ -48,6 +50,13 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+@cache
+def token_bytes(ranks: bytes) -> np.ndarray:
+    """The bytes of every token of a rank file's content, by id."""
+    coder = encoding(ranks)
+    return np.array([coder.decode_single_token_bytes(i) for i in range(coder.n_vocab)], object)
+
+
 def encode_texts(
     docs: DataFrame,
     ranks_file: str | None = None,
@@ -79,15 +88,10 @@ def decode_ids(encoded: DataFrame, ranks_file: str | None = None, ids_col: str =
     """Add ``decoded``: the raw bytes of each row's ids, one after another; null ids give null."""
     ranks = _share_ranks(encoded.sparkSession, ranks_file)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoding(ranks.value)
-        tokens = np.array([coder.decode_single_token_bytes(i) for i in range(coder.n_vocab)], object)
-        for batch in _small_batches(batches):
-            ids = (x.as_py() for x in batch[ids_col])
-            texts = [None if x is None else b"".join(tokens[np.frombuffer(x, "<u4")].tolist()) for x in ids]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+    def decode(ids: bytes | None) -> bytes | None:
+        return None if ids is None else b"".join(token_bytes(ranks.value)[np.frombuffer(ids, "<u4")].tolist())
 
-    return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())]))
+    return encoded.withColumn("decoded", F.udf(decode, T.BinaryType(), useArrow=False)(ids_col))
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,24 +107,15 @@ def _share_ranks(spark: SparkSession, path: str | None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose results take little memory."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(at, ROWS_AT_ONCE)
-
-
 def _encoded(texts: DataFrame, ranks: Broadcast) -> DataFrame:
     """(id, ids) of each text, encoded by itself."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks.value).encode_to_numpy
-        for batch in _small_batches(batches):
-            ids = [encode(t.as_py(), disallowed_special=()).astype("<u4").tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(ids, pa.binary())], ["id", "ids"])
+    def encode(text: str) -> bytes:
+        return encoding(ranks.value).encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
-    schema = T.StructType([texts.schema["id"], T.StructField("ids", T.BinaryType())])
-    return texts.select("id", "text").mapInArrow(run, schema)
+    # Spark repeats a deterministic function where its result is used again, as in decoding.
+    once = F.udf(encode, T.BinaryType(), useArrow=False).asNondeterministic()
+    return texts.select("id", once("text").alias("ids"))
 
 
 def _stitches(texts: DataFrame, chunk: int, overlap: int) -> DataFrame:

@@ -23,6 +23,15 @@ def test_chunked_encoding_equals_the_library(spark):
         assert all(r.decoded == (texts[r.doc_id] or "").encode() for r in got)
 
 
+def test_few_texts_are_in_a_worker_at_once(spark):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    texts = docs.where("length(text) < 100")
+    plan = B.decode_ids(B._encoded(texts.withColumnRenamed("doc_id", "id"), B._share_ranks(spark, None)))
+    steps = plan._jdf.queryExecution().executedPlan().toString()
+    assert "Arrow" not in steps  # its batches hold thousands of texts
+    assert steps.count("encode(") == steps.count("decode(") == 1  # no text is encoded twice
+
+
 def test_token_files_hold_every_text_in_order(spark, odd_docs):
     tokenizer = Tokenizer.from_file(F.default_tokenizer())
     for by_word in (True, False):
